@@ -26,28 +26,22 @@ def decode_fields(messages: DataFrame) -> DataFrame:
 
     Columns: the message coordinates (topic, partition, offset), received_at,
     the six payload fields (``timestamp`` is the payload's text) and
-    event_time.  The payload is parsed once per message.
+    event_time.
+
+    The payload is parsed exactly once per message.  The decoded struct is
+    emitted through ``inline`` (one row per message, NULL fields for a NULL
+    struct) because the optimizer does not push filters below a generator;
+    with a plain projection, later filters on decoded fields (``event_time IS
+    NOT NULL``, ``team IS NOT NULL``) would be pushed beneath it and parse the
+    JSON again for every message.
     """
-    parsed = messages.select(
+    return messages.select(
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("received_at"),
         "value",
-        decode_payload(F.col("value")).alias("post"),
-    )
-    return parsed.select(
-        "topic",
-        "partition",
-        "offset",
-        "received_at",
-        "value",
-        F.col("post.timestamp").alias("timestamp"),
-        F.col("post.post_id").alias("post_id"),
-        F.col("post.likes").alias("likes"),
-        F.col("post.comments").alias("comments"),
-        F.col("post.followers").alias("followers"),
-        F.col("post.team").alias("team"),
+        F.inline(F.array(decode_payload(F.col("value")))),
     ).withColumn("event_time", parse_event_time(F.col("timestamp")))
 
 
