@@ -12,8 +12,7 @@ from postpulse.functions.codec import reject_reason
 from postpulse.schema import DECODED_POST
 from postpulse.session import configure, run_dir
 from postpulse.sources.ledger import BatchLedger
-from postpulse.sources.topics import read_message_files_stream
-from postpulse.streaming.engagement import MESSAGES_FILE, run_to_end
+from postpulse.streaming.engagement import message_stream, run_to_end
 
 QUARANTINED = T.StructType(
     [
@@ -54,7 +53,11 @@ def run_ingest(messages: DataFrame, posts: BatchLedger, quarantine: BatchLedger,
 
 
 def stream_decode_posts(
-    spark: SparkSession, tables_dir: str, out: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
+    input_dir: str | None = None,
 ) -> DataFrame:
     """Ingest the topic; return the posts table (rejects are quarantined
     under ``<out>/quarantine``)."""
@@ -62,6 +65,6 @@ def stream_decode_posts(
     target = out or run_dir(spark, "stream-ingest")
     posts = BatchLedger(spark, f"{target}/posts", DECODED_POST)
     quarantine = BatchLedger(spark, f"{target}/quarantine", QUARANTINED)
-    messages = read_message_files_stream(spark, tables_dir, MESSAGES_FILE, max_files_per_trigger)
+    messages = message_stream(spark, tables_dir, input_dir, max_files_per_trigger)
     run_ingest(messages, posts, quarantine, f"{target}/checkpoint")
     return posts.read()
