@@ -51,3 +51,24 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under :func:`work_dir` for one run of ``job``."""
     return f"{work_dir(spark)}/postpulse/{job}-{uuid.uuid4().hex[:12]}"
+
+
+# The state of a windowed aggregation without a watermark grows without
+# bound, so streaming jobs keep it in RocksDB (off-heap, spilled to local
+# disk, checkpointed incrementally) instead of the JVM-heap default.
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def configure_streaming(spark: SparkSession) -> SparkSession:
+    """Session settings for stateful streaming jobs.
+
+    Switches the state store to RocksDB unless the deployment chose a
+    provider of its own.  A restarted query keeps the provider its
+    checkpoint was created with, whatever the session says.
+    """
+    configure(spark)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(key, ROCKSDB_STATE_STORE)
+    return spark

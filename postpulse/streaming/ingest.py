@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from postpulse.operators.decode import DECODED_COLUMNS, decode_fields
 from postpulse.functions.codec import reject_reason
 from postpulse.schema import DECODED_POST
-from postpulse.session import configure, run_dir
+from postpulse.session import configure_streaming, run_dir
 from postpulse.sources.ledger import BatchLedger
 from postpulse.streaming.engagement import message_stream, run_to_end
 
@@ -61,7 +61,7 @@ def stream_decode_posts(
 ) -> DataFrame:
     """Ingest the topic; return the posts table (rejects are quarantined
     under ``<out>/quarantine``)."""
-    configure(spark)
+    configure_streaming(spark)
     target = out or run_dir(spark, "stream-ingest")
     posts = BatchLedger(spark, f"{target}/posts", DECODED_POST)
     quarantine = BatchLedger(spark, f"{target}/quarantine", QUARANTINED)
