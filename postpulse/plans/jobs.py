@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from postpulse.operators import batch, decode, delivery, ingest, publish, ranking, reconcile
 from postpulse.operators.dimension import checked_broadcast
 from postpulse.operators.windows import as_results, engagement_windows, rate_series, window_aggregates
-from postpulse.schema import POST_FIELDS
+from postpulse.schema import POST, POST_FIELDS
 from postpulse.session import configure, run_dir
 from postpulse.sources import topics as topic_io
 from postpulse.sources.archive import PostArchive
@@ -322,26 +322,36 @@ def scrape_engagement_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def profile_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def profile_ingest(
+    spark: SparkSession, tables_dir: str, out: str | None = None, batch_id: int = 0
+) -> DataFrame:
     """Ingest scrapes into the source archive and report orphaned feeds.
 
     Writes three tables under ``out``: ``ingested`` (the kept items with
     their scrape and position), ``source_archive`` (the six post columns,
-    appended) and ``orphan_feed_items``.  Returns ``ingested``.
+    appended as batch ``batch_id``) and ``orphan_feed_items``.  Returns
+    ``ingested``.
     """
     feed = _table(spark, tables_dir, "feed_items")
     profiles = _table(spark, tables_dir, "profile_scrapes")
     target = out or run_dir(spark, "profile-ingest")
     rows = ingest.ingest_rows(feed, profiles)
-    rows.write.mode("errorifexists").parquet(f"{target}/ingested")
-    ingested = spark.read.schema(rows.schema).parquet(f"{target}/ingested")
-    ingested.select(*POST_FIELDS).write.mode("append").parquet(f"{target}/source_archive")
-    ingest.orphan_feed_items(feed, profiles).write.mode("errorifexists").parquet(
-        f"{target}/orphan_feed_items"
-    )
+    # Every write is keyed by batch id, so rerunning the same ingest batch
+    # (after a failure part way) neither fails nor adds its posts twice.
+    staged = BatchLedger(spark, f"{target}/ingested", rows.schema)
+    staged.write(rows, batch_id)
+    ingested = staged.read_batch(batch_id)
+    source_archive(spark, f"{target}/source_archive").write(ingested.select(*POST_FIELDS), batch_id)
+    orphans = ingest.orphan_feed_items(feed, profiles)
+    BatchLedger(spark, f"{target}/orphan_feed_items", orphans.schema).write(orphans, batch_id)
     return ingested
 
 
+def source_archive(spark: SparkSession, root: str) -> BatchLedger:
+    """The source archive that scrape ingest appends to (six post columns)."""
+    return BatchLedger(spark, root, POST)
+
+
 # --- publishing and the archive -------------------------------------------
 
 

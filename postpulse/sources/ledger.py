@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from postpulse.operators.dimension import checked_broadcast
+
 COMMIT = T.StructType(
     [
         T.StructField("batch_id", T.LongType(), False),
@@ -126,9 +128,9 @@ class BatchLedger:
 
     def _winning_attempts(self) -> DataFrame:
         # One committed attempt per batch id: a retry that raced an earlier
-        # successful attempt is ignored.  The log has one row per batch, so
-        # it is broadcast.
-        return F.broadcast(
+        # successful attempt is ignored.  The log has one row per batch and is
+        # broadcast while it is proven small.
+        return checked_broadcast(
             self.commits()
             .groupBy("batch_id")
             .agg(F.min_by("attempt", "committed_at").alias("attempt"))
@@ -148,7 +150,7 @@ class BatchLedger:
             .agg(F.max("batch_id").alias("floor_batch"))
         )
         for column in self.replaceable:
-            floors = F.broadcast(
+            floors = checked_broadcast(
                 replaced.where(F.col("replaced_column") == column).select(
                     F.col("replaced_value").alias("__value"), "floor_batch"
                 )
@@ -163,10 +165,18 @@ class BatchLedger:
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The committed rows of one batch."""
+        # The log filtered to one batch id holds one row per committed
+        # attempt of that batch, a handful at most, so it is broadcast as is.
+        attempt = F.broadcast(
+            self.commits()
+            .where(F.col("batch_id") == F.lit(batch_id))
+            .groupBy("batch_id")
+            .agg(F.min_by("attempt", "committed_at").alias("attempt"))
+        )
         return (
             self._stored()
             .where(F.col("batch_id") == F.lit(batch_id))
-            .join(self._winning_attempts(), ["batch_id", "attempt"], "left_semi")
+            .join(attempt, ["batch_id", "attempt"], "left_semi")
             .select(*[f.name for f in self.schema.fields])
         )
 

@@ -65,11 +65,15 @@ def test_ingest_rows_and_side_tables(spark, feed_tables, scratch):
     assert got[(1, 0)]["timestamp"] == "2024-05-01T09:00:00"
     assert got[(4, 0)]["timestamp"] == "2024-05-01T09:00:00.000001"
     assert got[(2, 2)]["team"] is None and got[(2, 2)]["likes"] is None
-    archive = spark.read.parquet(f"{scratch}/source_archive")
+    archive = jobs.source_archive(spark, f"{scratch}/source_archive").read()
     assert archive.columns == ["timestamp", "post_id", "likes", "comments", "followers", "team"]
     assert archive.count() == len(got)
-    orphans = spark.read.parquet(f"{scratch}/orphan_feed_items").collect()
+    orphans = spark.read.parquet(f"{scratch}/orphan_feed_items/data").collect()
     assert [(r["scrape_id"], r["items"]) for r in orphans] == [(3, 3)]
+    # rerunning the same batch changes nothing
+    again = jobs.profile_ingest(spark, folder, out=scratch)
+    assert again.count() == len(got)
+    assert jobs.source_archive(spark, f"{scratch}/source_archive").read().count() == len(got)
 
 
 def test_snapshot_orphans_and_rates(spark, feed_tables):
