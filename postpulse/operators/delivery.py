@@ -175,3 +175,35 @@ def stream_archive_counts(
         archive.alias("archive_posts"),
         (stream - archive).alias("difference"),
     )
+
+
+def window_coverage(
+    stream_windows: DataFrame, archive_posts: DataFrame, accounts: DataFrame, duration: int = 15
+) -> DataFrame:
+    """Per account: windows holding archive posts, how many of them the
+    stream produced, how many it missed, and the covered fraction (NULL when
+    the archive has no window for the account).
+
+    Both sides are reduced to one row per (team, window) before they meet.
+    """
+    archived = only_account_teams(archive_posts.where(F.col("event_time").isNotNull()), accounts)
+    archive_windows = archived.select(
+        "team", bound_text(tumbling(F.col("event_time"), duration).start).alias("window_start")
+    ).distinct()
+    streamed = stream_windows.select("team", "window_start").distinct().withColumn("streamed", F.lit(1))
+    marked = archive_windows.join(streamed, ["team", "window_start"], "left")
+    per_team = marked.groupBy("team").agg(
+        F.count(F.lit(1)).alias("archive_windows"),
+        F.count("streamed").alias("streamed_windows"),
+    )
+    teams = accounts.select("team").where(F.col("team").isNotNull()).distinct()
+    joined = teams.join(per_team, "team", "left")
+    archive_n = F.coalesce(F.col("archive_windows"), F.lit(0)).cast("long")
+    streamed_n = F.coalesce(F.col("streamed_windows"), F.lit(0)).cast("long")
+    return joined.select(
+        "team",
+        archive_n.alias("archive_windows"),
+        streamed_n.alias("streamed_windows"),
+        (archive_n - streamed_n).alias("missed_windows"),
+        F.when(archive_n > 0, streamed_n / archive_n).alias("coverage"),
+    )

@@ -286,6 +286,13 @@ def missed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stream_window_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, the share of archive windows the stream produced."""
+    return delivery.window_coverage(
+        windowed_engagement(spark, tables_dir), _archive(spark, tables_dir), _accounts(spark, tables_dir)
+    )
+
+
 def stream_archive_post_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account, timed posts on the stream versus rows in the archive."""
     return delivery.stream_archive_counts(
