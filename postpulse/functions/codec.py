@@ -49,8 +49,10 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
-def reject_reason(value: Column, timestamp_text: Column) -> Column:
-    """Why a message yields no event time: no_payload, bad_json or bad_time."""
+def reject_reason(value: Column) -> Column:
+    """Why a message without an event time was rejected: no_payload (NULL or
+    empty), bad_json (not UTF-8 or not a JSON object) or bad_time (an object
+    whose timestamp is missing, null or not an ISO-8601 date and time)."""
     text = payload_text(value)
     return (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("no_payload"))

@@ -68,7 +68,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
         "topic",
         "partition",
         "offset",
-        reject_reason(F.col("value"), F.col("timestamp")).alias("reason"),
+        reject_reason(F.col("value")).alias("reason"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("raw_text"),
     )
 

@@ -34,7 +34,7 @@ def ingest_batch(messages: DataFrame, posts: BatchLedger, quarantine: BatchLedge
             "topic",
             "partition",
             "offset",
-            reject_reason(F.col("value"), F.col("timestamp")).alias("reason"),
+            reject_reason(F.col("value")).alias("reason"),
             F.make_valid_utf8(F.col("value").cast("string")).alias("raw_text"),
         )
         posts.write(timed, batch_id)

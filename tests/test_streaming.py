@@ -9,6 +9,7 @@ import pytest
 from fixtures import message, write_part, write_parts, write_tables
 from oracle import differences, spark_rows
 from postpulse.plans import jobs
+from postpulse.sources.topics import published_messages
 from postpulse.streaming import backfill, engagement, ingest, reconcile, replay
 
 
@@ -100,7 +101,7 @@ def test_replay_split_and_retry(spark, small_tables, scratch, tmp_path):
     archived = replay.stream_publish_and_archive(spark, small_tables, out=scratch, max_files_per_trigger=1, input_dir=folder)
     same(archived, jobs.publish_and_archive(spark, small_tables))
     published = replay.topic_folder(spark, f"{scratch}/topics")
-    same(replay.published_messages(published), jobs.publish_posts(spark, small_tables))
+    same(published_messages(published), jobs.publish_posts(spark, small_tables))
     # a retried batch 0 is skipped by both sinks
     batch = spark.read.parquet(f"{folder}/part-00000.parquet")
     accounts = spark.read.parquet(f"{small_tables}/accounts.parquet")
