@@ -31,6 +31,8 @@ def with_fields(**fields) -> bytes:
     return json.dumps(payload).encode()
 
 
+# The payloads below are made up for the test: truncated, empty, missing,
+# invalid UTF-8 and non-object JSON messages.
 @pytest.mark.parametrize("value", [b"{oops", b"", None, b'{"timestamp"\xff\xfe: "2024-05-01T12:00:00"}', b"[1, 2]", b'"text"'])
 def test_unusable_payload_gives_null_fields(spark, value):
     row = decode_one(spark, value)
@@ -71,6 +73,7 @@ def test_event_time(spark, text, expected):
 
 
 def test_rejection_reasons(spark, scratch):
+    # deliberately broken messages, made up for the test
     rows = [
         message(None, "a", 0, RECEIVED),
         message(b"", "a", 1, RECEIVED),

@@ -25,6 +25,7 @@ def item(scrape, pos, likes=1, comments=1, micros=0):
 
 @pytest.fixture(scope="module")
 def feed_tables(tmp_path_factory):
+    # feed items and scrape profiles made up for the test
     feed = [item(1, p) for p in range(0, 12)] + [item(1, 3), item(1, 5)]  # copies
     feed += [item(2, p, likes=None) for p in (0, 2, 4, 6, 8)]  # gaps, NULL likes
     feed += [item(3, p, micros=250000) for p in range(3)]  # no profile row
