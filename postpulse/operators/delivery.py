@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.rates import post_interactions
 from postpulse.functions.text import bound_text
+from postpulse.operators.decode import decode_fields
 from postpulse.operators.dimension import checked_broadcast, only_account_teams
 from postpulse.operators.windows import tumbling
 
@@ -207,3 +209,40 @@ def window_coverage(
         (archive_n - streamed_n).alias("missed_windows"),
         F.when(archive_n > 0, streamed_n / archive_n).alias("coverage"),
     )
+
+
+def redelivery_inflation(messages: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account: how much byte-identical redeliveries inflate the stream.
+
+    Deliveries are decoded messages with an event time and an exact account
+    team.  A redelivery is a further copy of a payload already delivered on
+    the same topic.  ``interactions`` counts every delivery (as the window
+    rate does); ``distinct_interactions`` counts each payload once;
+    ``inflation_pct`` is the excess over the distinct total, in percent
+    (NULL when that total is 0 or NULL).
+
+    Copies are first collapsed per (topic, payload bytes) with map-side
+    combining, so the per-team totals aggregate one row per payload.
+    """
+    timed = only_account_teams(
+        decode_fields(messages).where(F.col("event_time").isNotNull()), accounts
+    )
+    per_payload = timed.groupBy("team", "topic", "value").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first(post_interactions(F.col("likes"), F.col("comments"))).alias("each"),
+    )
+    totals = per_payload.groupBy("team").agg(
+        F.sum("copies").alias("deliveries"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("redeliveries"),
+        F.sum(F.col("each") * F.col("copies")).alias("interactions"),
+        F.sum("each").alias("distinct_interactions"),
+    )
+    excess = F.col("interactions") - F.col("distinct_interactions")
+    return totals.select(
+        "team",
+        "deliveries",
+        "redeliveries",
+        "interactions",
+        "distinct_interactions",
+        F.try_divide(F.lit(100.0) * excess, F.col("distinct_interactions")).alias("inflation_pct"),
+    )

@@ -264,6 +264,11 @@ def unmapped_team_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.unmapped_teams(stream, archive, _accounts(spark, tables_dir))
 
 
+def redelivery_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, how much repeated deliveries inflate streamed interactions."""
+    return delivery.redelivery_inflation(_messages(spark, tables_dir), _accounts(spark, tables_dir))
+
+
 def topic_team_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose payload team is not the team owning their topic."""
     return delivery.topic_team_mismatch(_stream_posts(spark, tables_dir), _accounts(spark, tables_dir))

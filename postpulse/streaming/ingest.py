@@ -58,6 +58,7 @@ def stream_decode_posts(
     out: str | None = None,
     max_files_per_trigger: int | None = None,
     input_dir: str | None = None,
+    kafka_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Ingest the topic; return the posts table (rejects are quarantined
     under ``<out>/quarantine``)."""
@@ -65,6 +66,6 @@ def stream_decode_posts(
     target = out or run_dir(spark, "stream-ingest")
     posts = BatchLedger(spark, f"{target}/posts", DECODED_POST)
     quarantine = BatchLedger(spark, f"{target}/quarantine", QUARANTINED)
-    messages = message_stream(spark, tables_dir, input_dir, max_files_per_trigger)
+    messages = message_stream(spark, tables_dir, input_dir, max_files_per_trigger, kafka_options)
     run_ingest(messages, posts, quarantine, f"{target}/checkpoint")
     return posts.read()
