@@ -20,9 +20,14 @@ def posts_in_range(archive_posts: DataFrame, team: str, start: str, end: str) ->
     """
     lo = parse_bound(F.lit(start))
     hi = parse_bound(F.lit(end)) + F.expr("INTERVAL 1 SECOND")
-    return archive_posts.where(
+    picked = archive_posts.where(
         (F.col("team") == F.lit(team)) & (F.col("event_time") >= lo) & (F.col("event_time") < hi)
     )
+    if "event_date" in archive_posts.columns:
+        # On the partitioned archive the same range bounds the event date,
+        # which prunes every other day's folders before any file is opened.
+        picked = picked.where(F.col("event_date").between(F.to_date(lo), F.to_date(hi)))
+    return picked
 
 
 def interval_engagement(archive_posts: DataFrame, team: str, start: str, end: str) -> DataFrame:

@@ -52,3 +52,26 @@ def test_archive_team_reload_keeps_other_teams(spark, scratch):
     assert got == [("c", "VMR"), ("c", "VMR"), ("d", None), ("e", "KSA "), ("n", "KSA")]
     dates = {r["post_id"]: r["event_date"] for r in archive.read().collect()}
     assert str(dates["n"]) == "2024-05-02" and dates["d"] is None
+
+
+def test_archive_scans_prune_team_and_date(spark, scratch):
+    from postpulse.operators.batch import posts_in_range
+    from postpulse.sources.tables import with_event_time
+
+    archive = PostArchive(spark, scratch)
+    archive.append(
+        spark.createDataFrame(
+            [
+                ("2024-05-01T12:00:03", "a", 1, 1, 10, "VMR"),
+                ("2024-05-02T12:00:03", "b", 1, 1, 10, "VMR"),
+                ("2024-05-01T12:00:04", "c", 1, 1, 10, "KSA"),
+            ],
+            POSTS,
+        )
+    )
+    picked = posts_in_range(
+        with_event_time(archive.read()), "VMR", "2024-05-01 12:00:00", "2024-05-01 12:00:15"
+    )
+    assert [r["post_id"] for r in picked.collect()] == ["a"]
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(team" in plan and "event_date" in plan.split("PartitionFilters")[1]
