@@ -10,6 +10,7 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -339,23 +340,24 @@ def profile_ingest(
 ) -> DataFrame:
     """Ingest scrapes into the source archive and report orphaned feeds.
 
-    Writes three tables under ``out``: ``ingested`` (the kept items with
-    their scrape and position), ``source_archive`` (the six post columns,
-    appended as batch ``batch_id``) and ``orphan_feed_items``.  Returns
-    ``ingested``.
+    Writes under ``out``: ``source_archive`` (the six post columns, appended
+    as batch ``batch_id``), and in ``runs/<batch>-<id>/`` this run's
+    ``ingested`` items (with scrape and position) and ``orphan_feed_items``
+    report.  Returns the ingested items.
     """
     feed = _table(spark, tables_dir, "feed_items")
     profiles = _table(spark, tables_dir, "profile_scrapes")
     target = out or run_dir(spark, "profile-ingest")
     rows = ingest.ingest_rows(feed, profiles)
-    # Every write is keyed by batch id, so rerunning the same ingest batch
-    # (after a failure part way) neither fails nor adds its posts twice.
-    staged = BatchLedger(spark, f"{target}/ingested", rows.schema)
-    staged.write(rows, batch_id)
-    ingested = staged.read_batch(batch_id)
+    # Each run stages its rows and its orphan report in a folder of its own,
+    # and the append to the source archive is keyed by batch id, so rerunning
+    # the same ingest batch (after a failure part way) neither fails nor adds
+    # its posts twice.
+    run = f"{target}/runs/{batch_id}-{uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").parquet(f"{run}/ingested")
+    ingested = spark.read.schema(rows.schema).parquet(f"{run}/ingested")
     source_archive(spark, f"{target}/source_archive").write(ingested.select(*POST_FIELDS), batch_id)
-    orphans = ingest.orphan_feed_items(feed, profiles)
-    BatchLedger(spark, f"{target}/orphan_feed_items", orphans.schema).write(orphans, batch_id)
+    ingest.orphan_feed_items(feed, profiles).write.mode("errorifexists").parquet(f"{run}/orphan_feed_items")
     return ingested
 
 

@@ -69,7 +69,7 @@ def test_ingest_rows_and_side_tables(spark, feed_tables, scratch):
     archive = jobs.source_archive(spark, f"{scratch}/source_archive").read()
     assert archive.columns == ["timestamp", "post_id", "likes", "comments", "followers", "team"]
     assert archive.count() == len(got)
-    orphans = spark.read.parquet(f"{scratch}/orphan_feed_items/data").collect()
+    orphans = spark.read.parquet(f"{scratch}/runs/*/orphan_feed_items").collect()
     assert [(r["scrape_id"], r["items"]) for r in orphans] == [(3, 3)]
     # rerunning the same batch changes nothing
     again = jobs.profile_ingest(spark, folder, out=scratch)
