@@ -129,3 +129,22 @@ def test_backfill_resumes(spark, small_tables, scratch, tmp_path):
         write_part(folder, "archived_posts", part, i)
     resumed = backfill.stream_archive_backfill(spark, small_tables, out=scratch, input_dir=folder)
     same(resumed, jobs.archive_windowed_engagement(spark, small_tables))
+
+
+def test_consolidated_serving_equals_full_history(spark, small_tables, scratch, tmp_path):
+    rows = message_rows(small_tables)
+    parts = split(rows, 4)
+    topic = str(tmp_path / "topic")
+    write_parts(topic, "post_messages", parts[:2])
+    engagement.stream_windowed_engagement_update(spark, small_tables, out=scratch, max_files_per_trigger=1, input_dir=topic)
+    changes = engagement.snapshot_ledger(spark, f"{scratch}/changes")
+    consolidated = engagement.snapshot_ledger(spark, f"{scratch}/consolidated")
+    assert engagement.consolidate(changes, consolidated) == 1
+    for i, part in enumerate(parts[2:], start=2):
+        write_part(topic, "post_messages", part, i)
+    engagement.stream_windowed_engagement_update(spark, small_tables, out=scratch, max_files_per_trigger=1, input_dir=topic)
+    served = engagement.latest_windows(changes, consolidated)
+    same(served, engagement.latest_windows(changes))
+    same(served, jobs.windowed_engagement(spark, small_tables))
+    assert engagement.consolidate(changes, consolidated) == 3
+    same(engagement.latest_windows(changes, consolidated), served)
