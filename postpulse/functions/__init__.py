@@ -17,7 +17,6 @@ from postpulse.functions.rates import (
 )
 from postpulse.functions.text import (
     bound_text,
-    hour_text,
     iso_capture_text,
     parse_bound,
     two_decimals,
@@ -30,7 +29,6 @@ __all__ = [
     "bound_text",
     "decode_payload",
     "encode_post",
-    "hour_text",
     "iso_capture_text",
     "parse_bound",
     "parse_event_time",

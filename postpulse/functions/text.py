@@ -19,11 +19,6 @@ def parse_bound(text: Column) -> Column:
     return F.to_timestamp(text, BOUND_FORMAT)
 
 
-def hour_text(ts: Column) -> Column:
-    """The hour holding ``ts`` as 'yyyy-MM-dd HH:00:00'."""
-    return F.date_format(F.date_trunc("hour", ts), "yyyy-MM-dd HH:00:00")
-
-
 def iso_capture_text(ts: Column) -> Column:
     """A capture time as 'yyyy-MM-ddTHH:mm:ss.ffffff', leaving out the dot and
     fraction when the fraction is zero (the form an ISO clock stamp takes)."""

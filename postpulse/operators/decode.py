@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.codec import decode_payload, parse_event_time, payload_text, reject_reason
+from postpulse.functions.codec import decode_payload, parse_event_time, reject_reason
 
 DECODED_COLUMNS = (
     "topic",
@@ -77,7 +77,6 @@ __all__ = [
     "DECODED_COLUMNS",
     "decode_fields",
     "decode_messages",
-    "payload_text",
     "rejected_messages",
     "timed_posts",
 ]
