@@ -52,3 +52,25 @@ def test_top_k_limits_before_shuffle(spark, small_tables):
 def test_ranking_takes_top_rows_only(spark, small_tables):
     text = plan(jobs.account_engagement_ranking(spark, small_tables))
     assert "TakeOrderedAndProject" in text or "limit=10" in text.replace(" ", "")
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.windowed_engagement, jobs.team_engagement_totals, jobs.lost_posts, jobs.late_post_profile]
+)
+def test_aggregates_combine_before_the_shuffle(spark, small_tables, job):
+    lines = plan(job(spark, small_tables)).splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges
+    # every shuffle is fed by a map-side (partial) aggregate, never by raw rows
+    for i in exchanges:
+        assert "HashAggregate" in lines[i + 1], lines[i : i + 2]
+
+
+def test_broadcast_only_when_proven_small(spark, small_tables):
+    from postpulse.operators.dimension import checked_broadcast, fits_broadcast
+
+    accounts = spark.read.parquet(f"{small_tables}/accounts.parquet")
+    assert fits_broadcast(accounts) and not fits_broadcast(accounts, max_rows=5)
+    assert checked_broadcast(accounts, max_rows=5) is accounts
+    hinted = checked_broadcast(accounts)
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
