@@ -10,7 +10,7 @@ from fixtures import message, write_part, write_parts, write_tables
 from oracle import differences, spark_rows
 from postpulse.plans import jobs
 from postpulse.sources.topics import published_messages
-from postpulse.streaming import backfill, engagement, ingest, reconcile, replay
+from postpulse.streaming import backfill, engagement, ingest, lateness, reconcile, replay
 
 
 def message_rows(tables: str) -> list[dict]:
@@ -148,3 +148,10 @@ def test_consolidated_serving_equals_full_history(spark, small_tables, scratch,
     same(served, jobs.windowed_engagement(spark, small_tables))
     assert engagement.consolidate(changes, consolidated) == 3
     same(engagement.latest_windows(changes, consolidated), served)
+
+
+def test_late_post_profile_stream_equals_batch(spark, small_tables, topic_parts, scratch):
+    streamed = lateness.stream_late_post_profile(
+        spark, small_tables, out=scratch, max_files_per_trigger=1, input_dir=topic_parts
+    )
+    same(streamed, jobs.late_post_profile(spark, small_tables))
