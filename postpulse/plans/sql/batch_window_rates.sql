@@ -2,7 +2,7 @@
 WITH -- Messages decoded: payload bytes must be UTF-8 text holding a JSON object;
 -- likes/comments must be JSON integers within 32 bits, followers within 64.
 raw AS (
-  SELECT topic, "partition", "offset", "timestamp" AS received_at, value,
+  SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS received_at, value,
          CASE WHEN value IS NOT NULL AND octet_length(value) > 0 THEN try(decode(value)) END AS txt
   FROM post_messages
 ),
