@@ -168,24 +168,21 @@ def team_dataset_scan(spark: SparkSession, tables_dir: str, team: str = "DNR") -
 # --- reconciliation -------------------------------------------------------
 
 
-def _account_stream_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reconcile.account_windows(
-        windowed_engagement(spark, tables_dir), _accounts(spark, tables_dir)
-    )
-
-
 def batch_window_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every streamed account window with its reference-mode batch rate."""
-    rated = reconcile.batch_window_rates(
-        _account_stream_windows(spark, tables_dir), _archive(spark, tables_dir)
+    rated = reconcile.rate_posts(
+        _stream_posts(spark, tables_dir), _archive(spark, tables_dir), _accounts(spark, tables_dir)
     )
     return rated.select("team", "window_start", "window_end", "batch_engagement_rate")
 
 
 def window_comparison(spark: SparkSession, tables_dir: str, mode: str = "reference") -> DataFrame:
     """Stream-versus-batch comparison per team and streamed window."""
-    return reconcile.compare_windows(
-        _account_stream_windows(spark, tables_dir), _archive(spark, tables_dir), mode=mode
+    return reconcile.compare_posts(
+        _stream_posts(spark, tables_dir),
+        _archive(spark, tables_dir),
+        _accounts(spark, tables_dir),
+        mode=mode,
     )
 
 

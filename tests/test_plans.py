@@ -74,3 +74,24 @@ def test_broadcast_only_when_proven_small(spark, small_tables):
     assert checked_broadcast(accounts, max_rows=5) is accounts
     hinted = checked_broadcast(accounts)
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_comparison_join_reuses_the_aggregate_partitioning(spark, small_tables):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    saved = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lines = plan(jobs.window_comparison(spark, small_tables)).splitlines()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    joins = [i for i, line in enumerate(lines) if "SortMergeJoin" in line]
+    assert len(joins) == 1
+    # stream aggregate, batch aggregate and the small account list: three
+    # shuffles, none of them feeding the join directly
+    assert sum("Exchange hashpartitioning" in line for line in lines) == 3
+    # the join's inputs are sorted straight from the final aggregates; no
+    # exchange sits between a sort and its aggregate
+    sorts = [i for i, line in enumerate(lines) if " Sort [" in line]
+    assert sorts and all("Exchange" not in lines[i + 1] for i in sorts), [lines[i + 1] for i in sorts]
