@@ -133,22 +133,31 @@ def partition_progress(messages: DataFrame) -> DataFrame:
     )
 
 
+def window_keys(posts: DataFrame, duration: int = 15) -> DataFrame:
+    """One row per (team, window start timestamp) holding timed posts, with
+    their count.  Keying both sides of a window comparison this way lets
+    their join reuse the aggregation's partitioning."""
+    start = tumbling(F.col("event_time"), duration).start
+    return (
+        posts.where(F.col("event_time").isNotNull())
+        .groupBy("team", start.alias("start"))
+        .agg(F.count(F.lit(1)).alias("posts"))
+    )
+
+
 def missed_windows(
-    stream_windows: DataFrame, archive_posts: DataFrame, accounts: DataFrame, duration: int = 15
+    stream_posts: DataFrame, archive_posts: DataFrame, accounts: DataFrame, duration: int = 15
 ) -> DataFrame:
     """Account windows that hold archive posts but were never streamed."""
-    archived = only_account_teams(archive_posts.where(F.col("event_time").isNotNull()), accounts)
-    counted = archived.groupBy("team", tumbling(F.col("event_time"), duration).alias("w")).agg(
-        F.count(F.lit(1)).alias("archived_posts")
-    )
-    shaped = counted.select(
+    archived = only_account_teams(window_keys(archive_posts, duration), accounts)
+    streamed = window_keys(stream_posts, duration).select("team", "start")
+    missed = archived.join(streamed, ["team", "start"], "left_anti")
+    return missed.select(
         "team",
-        bound_text(F.col("w.start")).alias("window_start"),
-        bound_text(F.col("w.end")).alias("window_end"),
-        "archived_posts",
+        bound_text(F.col("start")).alias("window_start"),
+        bound_text(F.col("start") + F.expr(f"INTERVAL {duration} SECONDS")).alias("window_end"),
+        F.col("posts").alias("archived_posts"),
     )
-    streamed = stream_windows.select("team", "window_start")
-    return shaped.join(streamed, ["team", "window_start"], "left_anti")
 
 
 def stream_archive_counts(
@@ -180,20 +189,18 @@ def stream_archive_counts(
 
 
 def window_coverage(
-    stream_windows: DataFrame, archive_posts: DataFrame, accounts: DataFrame, duration: int = 15
+    stream_posts: DataFrame, archive_posts: DataFrame, accounts: DataFrame, duration: int = 15
 ) -> DataFrame:
     """Per account: windows holding archive posts, how many of them the
     stream produced, how many it missed, and the covered fraction (NULL when
     the archive has no window for the account).
 
-    Both sides are reduced to one row per (team, window) before they meet.
+    Both sides are reduced to one row per (team, window start) before they
+    meet, on exactly those keys.
     """
-    archived = only_account_teams(archive_posts.where(F.col("event_time").isNotNull()), accounts)
-    archive_windows = archived.select(
-        "team", bound_text(tumbling(F.col("event_time"), duration).start).alias("window_start")
-    ).distinct()
-    streamed = stream_windows.select("team", "window_start").distinct().withColumn("streamed", F.lit(1))
-    marked = archive_windows.join(streamed, ["team", "window_start"], "left")
+    archived = only_account_teams(window_keys(archive_posts, duration), accounts)
+    streamed = window_keys(stream_posts, duration).select("team", "start", F.lit(1).alias("streamed"))
+    marked = archived.join(streamed, ["team", "start"], "left")
     per_team = marked.groupBy("team").agg(
         F.count(F.lit(1)).alias("archive_windows"),
         F.count("streamed").alias("streamed_windows"),
