@@ -17,7 +17,7 @@ from postpulse.operators.delivery import late_post_profile
 from postpulse.session import configure_streaming, run_dir
 from postpulse.sources.ledger import BatchLedger
 from postpulse.sources.tables import read_table
-from postpulse.streaming.engagement import message_posts, run_to_end
+from postpulse.streaming.engagement import message_posts, run_to_end, sink_stateful_batch
 
 PROFILE = T.StructType(
     [
@@ -54,7 +54,9 @@ def stream_late_post_profile(
     posts = message_posts(spark, tables_dir, input_dir, max_files_per_trigger, kafka_options)
     profile = late_post_profile(posts, accounts)
     run_to_end(
-        profile.writeStream.outputMode("update").foreachBatch(lambda batch, bid: changes.write(batch, bid)),
+        profile.writeStream.outputMode("update").foreachBatch(
+            lambda batch, bid: sink_stateful_batch(changes, batch, bid)
+        ),
         f"{target}/checkpoint",
     )
     return latest_profiles(changes)

@@ -155,3 +155,58 @@ def test_late_post_profile_stream_equals_batch(spark, small_tables, topic_parts,
         spark, small_tables, out=scratch, max_files_per_trigger=1, input_dir=topic_parts
     )
     same(streamed, jobs.late_post_profile(spark, small_tables))
+
+
+class Crash(RuntimeError):
+    """Raised on purpose to stop a streaming query part way (test only)."""
+
+
+def test_failed_batch_is_replayed_once(spark, small_tables, topic_parts, scratch):
+    posts = engagement.message_posts(spark, small_tables, topic_parts, 1)
+    snapshots = engagement.snapshot_ledger(spark, f"{scratch}/snapshots")
+    seen = []
+
+    def fail_after_second_snapshot(batch_id):
+        seen.append(batch_id)
+        if batch_id == 1 and seen.count(1) == 1:
+            raise Crash("stop after batch 1 is published")
+
+    with pytest.raises(Exception):
+        engagement.publish_snapshots(
+            posts, snapshots, f"{scratch}/checkpoint", after_snapshot=fail_after_second_snapshot
+        )
+    assert snapshots.latest_batch_id() == 1
+    # the restart replays batch 1 (already published, so not rewritten),
+    # runs its follow-up again and carries on with the remaining files
+    engagement.publish_snapshots(
+        engagement.message_posts(spark, small_tables, topic_parts, 1),
+        snapshots,
+        f"{scratch}/checkpoint",
+        after_snapshot=fail_after_second_snapshot,
+    )
+    assert seen == [0, 1, 1, 2, 3]
+    assert snapshots.commits().where("batch_id = 1").count() == 1
+    same(snapshots.read_latest(), jobs.windowed_engagement(spark, small_tables))
+
+
+def test_failed_change_batch_is_counted_once(spark, small_tables, topic_parts, scratch):
+    changes = engagement.snapshot_ledger(spark, f"{scratch}/changes")
+    calls = []
+
+    def write_then_fail(batch, batch_id):
+        engagement.sink_stateful_batch(changes, batch, batch_id)
+        calls.append(batch_id)
+        if batch_id == 2 and calls.count(2) == 1:
+            raise Crash("stop after batch 2 is written")
+
+    def run():
+        results = engagement.engagement_windows(engagement.message_posts(spark, small_tables, topic_parts, 1))
+        engagement.run_to_end(
+            results.writeStream.outputMode("update").foreachBatch(write_then_fail), f"{scratch}/checkpoint"
+        )
+
+    with pytest.raises(Exception):
+        run()
+    run()
+    assert calls == [0, 1, 2, 2, 3]
+    same(engagement.latest_windows(changes), jobs.windowed_engagement(spark, small_tables))
