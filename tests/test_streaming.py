@@ -210,3 +210,24 @@ def test_failed_change_batch_is_counted_once(spark, small_tables, topic_parts, s
     run()
     assert calls == [0, 1, 2, 2, 3]
     same(engagement.latest_windows(changes), jobs.windowed_engagement(spark, small_tables))
+
+
+def test_replay_crash_between_publish_and_archive(spark, small_tables, scratch, monkeypatch):
+    batch = spark.read.parquet(f"{small_tables}/source_posts.parquet")
+    accounts = spark.read.parquet(f"{small_tables}/accounts.parquet")
+    routed = replay.route_posts(batch, accounts)
+    archive = replay.PostArchive(spark, f"{scratch}/archive", extra=replay.TOPIC_FIELD)
+    topics = replay.topic_folder(spark, f"{scratch}/topics")
+    real_append = replay.PostArchive.append
+
+    def crash(self, posts, batch_id=None):
+        raise Crash("stop between the two sinks")
+
+    monkeypatch.setattr(replay.PostArchive, "append", crash)
+    with pytest.raises(Crash):
+        replay.replay_batch(routed, archive, topics, 0)
+    monkeypatch.setattr(replay.PostArchive, "append", real_append)
+    replay.replay_batch(routed, archive, topics, 0)
+    replay.replay_batch(routed, archive, topics, 0)
+    assert archive.read().count() == batch.count()
+    same(published_messages(topics), jobs.publish_posts(spark, small_tables))
