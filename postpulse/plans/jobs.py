@@ -211,6 +211,11 @@ def hourly_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.hourly_errors(window_comparison(spark, tables_dir))
 
 
+def engagement_drift_alerts(spark: SparkSession, tables_dir: str, max_mape: float = 0.2) -> DataFrame:
+    """Team hours whose stream-versus-batch MAPE exceeds ``max_mape``."""
+    return reconcile.drift_alerts(window_comparison(spark, tables_dir), max_mape)
+
+
 def team_comparison_report(spark: SparkSession, tables_dir: str, team: str = DEFAULT_TEAM) -> DataFrame:
     """The dashboard's comparison table for one team, in window order."""
     return reconcile.team_table(window_comparison(spark, tables_dir), team)
