@@ -231,3 +231,22 @@ def test_replay_crash_between_publish_and_archive(spark, small_tables, scratch,
     replay.replay_batch(routed, archive, topics, 0)
     assert archive.read().count() == batch.count()
     same(published_messages(topics), jobs.publish_posts(spark, small_tables))
+
+
+def test_watermark_bounds_state(spark, small_tables, topic_parts, scratch):
+    def state_rows(watermark, out):
+        query = engagement.publish_changes(
+            engagement.message_posts(spark, small_tables, topic_parts, 1),
+            engagement.snapshot_ledger(spark, f"{out}/changes"),
+            f"{out}/checkpoint",
+            watermark=watermark,
+        )
+        last = [p for p in query.recentProgress if p["stateOperators"]][-1]
+        return last["stateOperators"][0]["numRowsTotal"]
+
+    unbounded = state_rows(None, f"{scratch}/all")
+    bounded = state_rows("1 minute", f"{scratch}/bounded")
+    # without a watermark every window stays in state; with one, windows
+    # behind it are evicted
+    assert unbounded == jobs.windowed_engagement(spark, small_tables).count()
+    assert bounded < unbounded / 2
