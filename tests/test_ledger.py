@@ -75,3 +75,20 @@ def test_archive_scans_prune_team_and_date(spark, scratch):
     assert [r["post_id"] for r in picked.collect()] == ["a"]
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(team" in plan and "event_date" in plan.split("PartitionFilters")[1]
+
+
+def test_catalog_tables_are_conformed(spark, small_tables):
+    from postpulse.sources.tables import read_catalog_table, read_table
+
+    # a catalog copy whose types drifted (counts stored as text)
+    drifted = read_table(spark, small_tables, "archived_posts").selectExpr(
+        "team", "cast(likes as string) as likes", "comments", "followers", "post_id", "timestamp"
+    )
+    drifted.createOrReplaceTempView("archived_posts_catalog")
+    got = read_catalog_table(spark, "archived_posts_catalog", "archived_posts")
+    assert got.schema == read_table(spark, small_tables, "archived_posts").schema
+    assert got.exceptAll(read_table(spark, small_tables, "archived_posts")).count() == 0
+    drifted.limit(1).selectExpr("*", "'x1' AS bad").drop("likes").withColumnRenamed(
+        "bad", "likes"
+    ).createOrReplaceTempView("bad_counts")
+    assert read_catalog_table(spark, "bad_counts", "archived_posts").first()["likes"] is None
