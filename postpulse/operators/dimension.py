@@ -28,8 +28,13 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 
 def account_teams(accounts: DataFrame) -> DataFrame:
-    """The distinct team codes of the account mapping, ready to join on."""
-    return checked_broadcast(accounts.select("team").where(F.col("team").isNotNull()).distinct())
+    """The team codes of the account mapping, ready to semi-join on.
+
+    No de-duplication: a semi join keeps a row once however many codes
+    match, so a repeated code could not change the result, and skipping the
+    ``distinct`` saves a shuffle.
+    """
+    return checked_broadcast(accounts.select("team").where(F.col("team").isNotNull()))
 
 
 def only_account_teams(df: DataFrame, accounts: DataFrame, column: str = "team") -> DataFrame:

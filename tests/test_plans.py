@@ -88,9 +88,9 @@ def test_comparison_join_reuses_the_aggregate_partitioning(spark, small_tables):
             spark.conf.set(k, v)
     joins = [i for i, line in enumerate(lines) if "SortMergeJoin" in line]
     assert len(joins) == 1
-    # stream aggregate, batch aggregate and the small account list: three
-    # shuffles, none of them feeding the join directly
-    assert sum("Exchange hashpartitioning" in line for line in lines) == 3
+    # only the stream and batch aggregates shuffle, neither feeding the join
+    # directly (the account list is broadcast)
+    assert sum("Exchange hashpartitioning" in line for line in lines) == 2
     # the join's inputs are sorted straight from the final aggregates; no
     # exchange sits between a sort and its aggregate
     sorts = [i for i, line in enumerate(lines) if " Sort [" in line]
