@@ -250,3 +250,12 @@ def test_watermark_bounds_state(spark, small_tables, topic_parts, scratch):
     # behind it are evicted
     assert unbounded == jobs.windowed_engagement(spark, small_tables).count()
     assert bounded < unbounded / 2
+
+
+def test_update_job_consolidates_as_it_runs(spark, small_tables, topic_parts, scratch):
+    served = engagement.stream_windowed_engagement_update(
+        spark, small_tables, out=scratch, max_files_per_trigger=1, input_dir=topic_parts, consolidate_every=2
+    )
+    consolidated = engagement.snapshot_ledger(spark, f"{scratch}/consolidated")
+    assert consolidated.latest_batch_id() == 3
+    same(served, jobs.windowed_engagement(spark, small_tables))
