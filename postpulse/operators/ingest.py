@@ -71,7 +71,9 @@ def ingest_rows(feed: DataFrame, profiles: DataFrame, cap: int = DEFAULT_CAP) ->
 def orphan_feed_items(feed: DataFrame, profiles: DataFrame) -> DataFrame:
     """Scrapes present in the feed export but missing from the profiles, with
     their distinct item count and capture time range."""
-    known = profiles.select("scrape_id").distinct()
+    # An anti join ignores repeats on its right side, so the scrape ids need
+    # no de-duplication before the size-checked broadcast.
+    known = checked_broadcast(profiles.select("scrape_id"))
     orphans = feed.join(known, "scrape_id", "left_anti")
     per_item = orphans.groupBy("scrape_id", "feed_pos").agg(
         F.min("captured_at").alias("first_captured"), F.max("captured_at").alias("last_captured")
