@@ -17,8 +17,9 @@ def pair_blocks(rows: DataFrame, keys: list[str], spread_by: str, block: int = 1
 
     A group is dealt into parts of about ``block`` rows, and each row goes to
     one block for every part of its group, so a block (``keys``, ``low``,
-    ``high``) holds at most two parts whatever the size of the group.  The
-    result is partitioned by block and sorted by it.
+    ``high``) holds at most two parts whatever the size of the group.  Rows of
+    one ``part`` meet in several blocks, of which one has ``low`` = ``high``.
+    The result is partitioned by block and sorted by it.
     """
     sizes = saved(rows.groupBy(*keys).count().where("count > 1"), "group-sizes")
     parts = F.ceil(F.col("count") / F.lit(block)).cast("int")
@@ -28,6 +29,7 @@ def pair_blocks(rows: DataFrame, keys: list[str], spread_by: str, block: int = 1
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     met = dealt.select(*rows.columns, "part", other).select(
         *rows.columns,
+        "part",
         F.least("part", "other").alias("low"),
         F.greatest("part", "other").alias("high"),
     )

@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import decontaminate, language_id, line_templates, packing, simhash_dedup, substring_dedup
+from postpulse.llm import (
+    decontaminate,
+    language_id,
+    licences,
+    line_templates,
+    packing,
+    simhash_dedup,
+    substring_dedup,
+    vector_links,
+    warc,
+)
+from postpulse.session import run_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +86,28 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without lines whose template recurs across documents."""
     return line_templates.drop_recurring_lines(table(spark, tables_dir, "documents")).select("doc_id", "text", "n_dropped")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages as their web archives give them back, equal payloads stored once."""
+    path = run_dir(spark, "pages-warc")
+    warc.write_pages(table(spark, tables_dir, "pages"), path)
+    records = warc.read_archives(spark, path).where("record is not null").select("record.*")
+    return records.select(
+        warc.page_of("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_of("refers_to").alias("refers_to"),
+        F.col("target_uri").alias("url"),
+    )
+
+
+def documents_with_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return licences.with_licences(table(spark, tables_dir, "documents")).select("doc_id", "licences")
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's near-duplicates: how many, their group, and whether it stays."""
+    return vector_links.near_duplicate_vectors(table(spark, tables_dir, "embeddings"), least_cosine=0.9)
