@@ -17,6 +17,7 @@ from postpulse.llm import (
     language_id,
     licences,
     line_templates,
+    main_text,
     packing,
     simhash_dedup,
     substring_dedup,
@@ -111,3 +112,9 @@ def documents_with_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding's near-duplicates: how many, their group, and whether it stays."""
     return vector_links.near_duplicate_vectors(table(spark, tables_dir, "embeddings"), least_cosine=0.9)
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page and its length."""
+    pages = main_text.with_main_text(table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
