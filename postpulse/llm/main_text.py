@@ -112,6 +112,8 @@ class PageWriter:
             body.insert(self.pick.randint(0, len(body)), extra)
         title = f"<h1>{self.words(1, 12)}</h1>"
         body = [self.pick.choice([title, title, f"<header>{title}</header>", ""]), *body, *some(["comment", "aside", "menu", "form"], 2)]
+        if self.pick.random() < 0.1:
+            return self.pick.choice([self.words(1, 80), "".join(body)])
         article = self.block("article", self.pick.choice(["article", "main", "article"]), "".join(body))
         around = some(["aside", "advert", "menu"], 2), some(["aside", "comment", "advert", "form"], 3)
         middle = "".join([*around[0], article, *around[1]])

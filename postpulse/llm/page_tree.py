@@ -18,6 +18,8 @@ TOKEN = re.compile(
 )
 MARKS = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 MARK_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" tell what else the page has, not what the block is.
+STATE = re.compile(r"(?<!\S)(?:has|with|no|without|is|hide|show)[-_]\S+", re.I)
 
 # Elements that begin a block of text; others run within a line.
 BLOCKS = frozenset(
@@ -77,7 +79,7 @@ def role_bits(tag: str, own: str) -> int:
         return 0
     words = [tag]
     if "=" in own:
-        words += [w for m in MARKS.finditer(own) for w in MARK_WORD.findall(m[1] or m[2] or m[3] or "")]
+        words += [w for m in MARKS.finditer(own) for w in MARK_WORD.findall(STATE.sub("", m[1] or m[2] or m[3] or ""))]
     return sum({1 << ROLE_OF[w] for w in map(str.lower, words) if w in ROLE_OF})
 
 
