@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postpulse.schema import POST, POST_FIELDS
 
@@ -15,9 +16,11 @@ from postpulse.schema import POST, POST_FIELDS
 # fraction, optional 'Z' or numeric UTC offset.  A date alone is not a time.
 ISO_DATE_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
-    r"(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
 
+END_MARK = "__end"
+
 
 def payload_text(value: Column) -> Column:
     """The payload as text, or NULL when it is NULL, empty or not valid UTF-8."""
@@ -31,11 +34,24 @@ def decode_payload(value: Column) -> Column:
     """Struct of the six post fields read from a binary JSON payload.
 
     Fields are taken by name; unknown fields are ignored.  A payload that is
-    not a JSON object gives a struct of NULLs, and a field that does not fit
-    its type (``likes`` as text or above 2**31 - 1) is NULL on its own while
-    the other fields survive.
+    not exactly one JSON object gives NULL, and a field that does not fit its
+    type (``likes`` as text or above 2**31 - 1) is NULL on its own while the
+    other fields survive.
+
+    The parser stops after the first value, so the payload is read as the
+    first element of an array whose second one must still be there.
     """
-    return F.from_json(payload_text(value), POST)
+    marked = T.StructType([*POST.fields, T.StructField(END_MARK, T.IntegerType())])
+    text = F.concat(F.lit("["), payload_text(value), F.lit(f',{{"{END_MARK}":1}}]'))
+    parsed = F.from_json(text, T.ArrayType(marked), {"allowSingleQuotes": "false"})
+
+    def only_post(found: Column) -> Column:
+        post = F.struct(*[F.get(found, F.lit(0))[name].alias(name) for name in POST_FIELDS])
+        whole = (F.size(found) == 2) & F.get(found, F.lit(0)).isNotNull() & (F.get(found, F.lit(1))[END_MARK] == 1)
+        return F.when(whole, post)
+
+    # The lambda's variable holds the parsed array, so the text is parsed once.
+    return F.get(F.transform(F.array(parsed), only_post), F.lit(0))
 
 
 def parse_event_time(text: Column) -> Column:
@@ -44,19 +60,13 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_TIME), F.try_to_timestamp(text))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is a well-formed JSON object (possibly empty)."""
-    return F.json_object_keys(text).isNotNull()
-
-
 def reject_reason(value: Column) -> Column:
     """Why a message without an event time was rejected: no_payload (NULL or
     empty), bad_json (not UTF-8 or not a JSON object) or bad_time (an object
     whose timestamp is missing, null or not an ISO-8601 date and time)."""
-    text = payload_text(value)
     return (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("no_payload"))
-        .when(text.isNull() | ~is_json_object(text), F.lit("bad_json"))
+        .when(decode_payload(value).isNull(), F.lit("bad_json"))
         .otherwise(F.lit("bad_time"))
     )
 

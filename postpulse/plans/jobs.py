@@ -338,12 +338,12 @@ def scrape_engagement_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_ingest(
-    spark: SparkSession, tables_dir: str, out: str | None = None, batch_id: int = 0
+    spark: SparkSession, tables_dir: str, out: str | None = None, batch_id: int | None = None
 ) -> DataFrame:
     """Ingest scrapes into the source archive and report orphaned feeds.
 
     Writes under ``out``: ``source_archive`` (the six post columns, appended
-    as batch ``batch_id``), and in ``runs/<batch>-<id>/`` this run's
+    as a new batch, or once for each ``batch_id``), and in ``runs/<id>/`` this run's
     ``ingested`` items (with scrape and position) and ``orphan_feed_items``
     report.  Returns the ingested items.
     """
@@ -355,10 +355,10 @@ def profile_ingest(
     # and the append to the source archive is keyed by batch id, so rerunning
     # the same ingest batch (after a failure part way) neither fails nor adds
     # its posts twice.
-    run = f"{target}/runs/{batch_id}-{uuid.uuid4().hex[:12]}"
+    run = f"{target}/runs/{uuid.uuid4().hex[:12]}"
     rows.write.mode("errorifexists").parquet(f"{run}/ingested")
     ingested = spark.read.schema(rows.schema).parquet(f"{run}/ingested")
-    source_archive(spark, f"{target}/source_archive").write(ingested.select(*POST_FIELDS), batch_id)
+    source_archive(spark, f"{target}/source_archive").write(ingested.select(*POST_FIELDS), batch_id, writer="ingest")
     ingest.orphan_feed_items(feed, profiles).write.mode("errorifexists").parquet(f"{run}/orphan_feed_items")
     return ingested
 
@@ -376,12 +376,15 @@ def encode_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.encode_posts(_table(spark, tables_dir, "source_posts"))
 
 
-def publish_posts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def publish_posts(
+    spark: SparkSession, tables_dir: str, out: str | None = None, batch_id: int | None = None
+) -> DataFrame:
     """Publish every source post on its account's topic (offline: one folder
-    per topic under ``out``) and return the published messages."""
+    per topic under ``out``) and return the published messages.  A run adds its
+    posts; one that repeats a ``batch_id`` adds nothing."""
     routed = publish.route_posts(_table(spark, tables_dir, "source_posts"), _accounts(spark, tables_dir))
     folder = topic_io.topic_folder(spark, out or run_dir(spark, "topics"))
-    topic_io.publish_offline(publish.topic_messages(routed), folder, batch_id=0)
+    topic_io.publish_offline(publish.topic_messages(routed), folder, batch_id)
     return topic_io.published_messages(folder)
 
 
@@ -401,34 +404,40 @@ TOPIC_FIELD = T.StructType([T.StructField("topic", T.StringType())])
 
 
 def replay_batch(
-    routed: DataFrame, archive: PostArchive, topics: BatchLedger, batch_id: int
+    routed: DataFrame, archive: PostArchive, topics: BatchLedger, batch_id: int | None, writer: str = "replay"
 ) -> None:
     """Publish one batch of routed posts and append it to the archive, both
-    keyed by ``batch_id`` so a retried batch is written once."""
+    keyed by ``writer`` and ``batch_id`` so a retried batch is written once."""
     routed = routed.persist()
     try:
-        topic_io.publish_offline(publish.topic_messages(routed), topics, batch_id)
-        archive.append(routed, batch_id)
+        topic_io.publish_offline(publish.topic_messages(routed), topics, batch_id, writer)
+        archive.append(routed, batch_id, writer)
     finally:
         routed.unpersist()
 
 
-def publish_and_archive(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def publish_and_archive(
+    spark: SparkSession, tables_dir: str, out: str | None = None, batch_id: int | None = None
+) -> DataFrame:
     """Replay the source archive: publish each post to its team's topic and
-    append it unchanged (with the topic it went to) to the delivered archive."""
+    append it unchanged (with the topic it went to) to the delivered archive.
+    A run that may be retried needs a ``batch_id``, which is replayed once."""
     target = out or run_dir(spark, "replay")
     routed = publish.route_posts(_table(spark, tables_dir, "source_posts"), _accounts(spark, tables_dir))
     archive = PostArchive(spark, f"{target}/archive", extra=TOPIC_FIELD)
-    replay_batch(routed, archive, topic_io.topic_folder(spark, f"{target}/topics"), batch_id=0)
+    replay_batch(routed, archive, topic_io.topic_folder(spark, f"{target}/topics"), batch_id)
     return archive.read().select(*POST_FIELDS, "topic")
 
 
-def archive_append(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Lay the delivered archive out by team and event date, append the
-    source posts as a new batch, and return the archive after the append."""
+def archive_append(
+    spark: SparkSession, tables_dir: str, out: str | None = None, batch_id: int | None = None
+) -> DataFrame:
+    """Lay the delivered archive out by team and event date (once for each
+    ``out``), append the source posts as a new batch, and return the archive
+    after the append.  A run that repeats a ``batch_id`` appends nothing."""
     archive = PostArchive(spark, out or run_dir(spark, "archive"))
-    archive.append(_table(spark, tables_dir, "archived_posts"), batch_id=0)
-    archive.append(_table(spark, tables_dir, "source_posts"), batch_id=1)
+    archive.append(_table(spark, tables_dir, "archived_posts"), 0, writer="delivered archive")
+    archive.append(_table(spark, tables_dir, "source_posts"), batch_id)
     return archive.read()
 
 
@@ -437,8 +446,8 @@ def archive_reload_team(
 ) -> DataFrame:
     """Reload one team's part of the archive from the source archive."""
     archive = PostArchive(spark, out or run_dir(spark, "archive"))
-    archive.append(_table(spark, tables_dir, "archived_posts"), batch_id=0)
-    archive.reload_team(_table(spark, tables_dir, "source_posts"), team, batch_id=1)
+    archive.append(_table(spark, tables_dir, "archived_posts"), 0, writer="delivered archive")
+    archive.reload_team(_table(spark, tables_dir, "source_posts"), team)
     return archive.posts()
 
 

@@ -1,4 +1,4 @@
-"""Append-only tables whose writes are keyed by batch id.
+"""Append-only tables whose writes are keyed by writer and batch id.
 
 Streaming sinks (``foreachBatch``) may run a batch twice after a failure, and
 a Parquet write that dies half way leaves files behind.  A ledger makes both
@@ -6,9 +6,13 @@ harmless without ever deleting a file:
 
 * every write lands in its own ``batch_id=<n>/attempt=<id>`` partition;
 * a one-row commit record is appended only after the write has finished;
-* readers keep, per batch id, the rows of one committed attempt, so a
+* readers keep, per write, the rows of one committed attempt, so a
   half-written attempt is never visible and a retried batch counts once;
-* a batch that is already committed is skipped when it is written again.
+* a batch that is already committed is skipped when its writer writes it again.
+
+Several writers (a stream and a batch job, say) can share a ledger: each names
+itself, its batch ids are its own, and the ledger numbers the batches in the
+order they arrive.  A write without a batch id is always new.
 
 A write can also *replace* every earlier row of one value of a column (one
 team's part of an archive): readers then drop that value's rows from older
@@ -34,10 +38,16 @@ COMMIT = T.StructType(
         T.StructField("replaced_column", T.StringType()),
         T.StructField("replaced_value", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("write_key", T.StringType()),
     ]
 )
 
 
+def write_key(writer: str | None, batch_id: int) -> str:
+    """What identifies a write, so that a retry is known."""
+    return f"{writer or ''}/{batch_id}"
+
+
 class BatchLedger:
     """An append-only Parquet table with a commit log keyed by batch id.
 
@@ -70,14 +80,19 @@ class BatchLedger:
         return f"{self.root}/_commits"
 
     def commits(self) -> DataFrame:
+        return self._table(self.commits_path, COMMIT)
+
+    def _table(self, path: str, schema: T.StructType) -> DataFrame:
+        """The table at ``path``, empty until its first write."""
         try:
-            return self.spark.read.schema(COMMIT).parquet(self.commits_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT)
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
-    def is_committed(self, batch_id: int) -> bool:
-        done = self.commits().where(F.col("batch_id") == F.lit(batch_id)).limit(1)
-        return done.count() > 0
+    def is_committed(self, batch_id: int, writer: str | None = None) -> bool:
+        return not self.commits().where(F.col("write_key") == write_key(writer, batch_id)).isEmpty()
 
     def next_batch_id(self) -> int:
         """One above the highest committed batch id (0 for an empty ledger)."""
@@ -87,22 +102,32 @@ class BatchLedger:
     def write(
         self,
         rows: DataFrame,
-        batch_id: int,
+        batch_id: int | None = None,
         replace: tuple[str, str] | None = None,
+        writer: str | None = None,
     ) -> bool:
-        """Append ``rows`` as batch ``batch_id``; False if it was already there.
+        """Append ``rows``; False if ``writer`` has written its ``batch_id`` before.
 
+        Without a ``batch_id`` the rows are a new batch.  The only writer of a
+        ledger needs no name, and its batch ids number the batches.
         ``replace=(column, value)`` makes this batch supersede every earlier
         row whose ``column`` equals ``value``.
         """
         if replace and replace[0] not in self.replaceable:
             raise ValueError(f"column {replace[0]!r} is not replaceable in this ledger")
-        if self.is_committed(batch_id):
-            return False
         attempt = uuid.uuid4().hex
+        key = attempt if batch_id is None else write_key(writer, batch_id)
+        if batch_id is not None and self.is_committed(batch_id, writer):
+            return False
+        if batch_id is None or writer is not None:
+            batch_id = self.next_batch_id()
         tagged = rows.select(*[F.col(f.name) for f in self.schema.fields]).withColumns(
             {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}
         )
+        if self.partition_by:
+            # Each partition's rows meet in few tasks, large partitions in several, so
+            # the number of files follows the data and not the number of tasks.
+            tagged = tagged.hint("rebalance", *self.partition_by)
         (
             tagged.write.mode("append")
             .partitionBy(*self.partition_by, "batch_id", "attempt")
@@ -110,8 +135,8 @@ class BatchLedger:
         )
         column, value = replace if replace else (None, None)
         record = self.spark.createDataFrame(
-            [(batch_id, attempt, column, value)],
-            "batch_id long, attempt string, replaced_column string, replaced_value string",
+            [(batch_id, attempt, column, value, key)],
+            "batch_id long, attempt string, replaced_column string, replaced_value string, write_key string",
         ).withColumn("committed_at", F.current_timestamp())
         record.write.mode("append").parquet(self.commits_path)
         return True
@@ -121,20 +146,14 @@ class BatchLedger:
             list(self.schema.fields)
             + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
         )
-        try:
-            return self.spark.read.schema(full).parquet(self.data_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], full)
+        return self._table(self.data_path, full)
 
     def _winning_attempts(self) -> DataFrame:
-        # One committed attempt per batch id: a retry that raced an earlier
+        # One committed attempt per write: a retry that raced an earlier
         # successful attempt is ignored.  The log has one row per batch and is
         # broadcast while it is proven small.
-        return checked_broadcast(
-            self.commits()
-            .groupBy("batch_id")
-            .agg(F.min_by("attempt", "committed_at").alias("attempt"))
-        )
+        first = F.min_by(F.struct("batch_id", "attempt"), "committed_at")
+        return checked_broadcast(self.commits().groupBy("write_key").agg(first.alias("first")).select("first.*"))
 
     def read(self, with_batch_id: bool = False) -> DataFrame:
         """All committed rows, honouring replacements."""
@@ -170,8 +189,9 @@ class BatchLedger:
         attempt = F.broadcast(
             self.commits()
             .where(F.col("batch_id") == F.lit(batch_id))
-            .groupBy("batch_id")
-            .agg(F.min_by("attempt", "committed_at").alias("attempt"))
+            .groupBy("write_key")
+            .agg(F.min_by(F.struct("batch_id", "attempt"), "committed_at").alias("first"))
+            .select("first.*")
         )
         return (
             self._stored()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter
+from itertools import zip_longest
 from decimal import Decimal
 
 import duckdb
@@ -70,7 +71,7 @@ def duck_rows(con, sql: str, digits: int = 9) -> tuple[list[str], list[tuple]]:
 def differences(left: list[tuple], right: list[tuple], ordered: bool = False) -> tuple[list, list]:
     """Rows only in ``left`` and rows only in ``right`` (as multisets)."""
     if ordered:
-        if left == right:
-            return [], []
+        apart = [pair for pair in zip_longest(left, right) if pair[0] != pair[1]]
+        return [a for a, _ in apart], [b for _, b in apart]
     a, b = Counter(left), Counter(right)
     return list((a - b).elements()), list((b - a).elements())

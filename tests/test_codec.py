@@ -146,3 +146,29 @@ def test_encode_then_decode_round_trip(spark, rows):
 def test_message_schema_is_fixed():
     assert [f.name for f in MESSAGE.fields] == ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
     assert rejected_messages is not None
+
+
+# Payloads made up for the test, deliberately malformed but for the last two.
+STRICT = [
+    ('{"team":"A"} x', "bad_json"),
+    ('{"team":"A"}{"team":"B"}', "bad_json"),
+    ('{"team":"A"}}', "bad_json"),
+    ('{"team":"A"},{"team":"B"}', "bad_json"),
+    ("{'team':'A'}", "bad_json"),
+    ('{"team":"A\tB"}', "bad_json"),
+    ('[{"team":"A"}]', "bad_json"),
+    ("null", "bad_json"),
+    ('{"timestamp":"2024-05-01T12:00:00\\n","team":"A"}', "bad_time"),
+    ('{"likes":"12k","comments":3,"team":"A"}', "bad_time"),
+]
+
+
+def test_only_whole_json_objects_decode(spark):
+    from postpulse.functions.codec import reject_reason
+
+    rows = spark.createDataFrame(STRICT, "text string, want string").withColumn("value", F.col("text").cast("binary"))
+    rows = rows.select("text", "want", decode_payload(F.col("value")).alias("post"), reject_reason(F.col("value")).alias("reason"))
+    for row in rows.withColumn("time", parse_event_time(F.col("post.timestamp"))).collect():
+        assert row.reason == row.want and row.time is None, row.text
+        assert (row.post is None) == (row.want == "bad_json"), row.text
+    assert row.post["likes"] is None and row.post["comments"] == 3

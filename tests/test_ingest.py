@@ -60,7 +60,7 @@ def test_first_posts_matches_brute_force(spark, feed_tables, cap):
 
 def test_ingest_rows_and_side_tables(spark, feed_tables, scratch):
     folder, feed, _ = feed_tables
-    got = {(r["scrape_id"], r["feed_pos"]): r for r in jobs.profile_ingest(spark, folder, out=scratch).collect()}
+    got = {(r["scrape_id"], r["feed_pos"]): r for r in jobs.profile_ingest(spark, folder, out=scratch, batch_id=4).collect()}
     assert {k[0] for k in got} == {1, 2, 4}
     assert len(got) == 12 + 5 + 1
     assert got[(1, 0)]["timestamp"] == "2024-05-01T09:00:00"
@@ -72,9 +72,12 @@ def test_ingest_rows_and_side_tables(spark, feed_tables, scratch):
     orphans = spark.read.parquet(f"{scratch}/runs/*/orphan_feed_items").collect()
     assert [(r["scrape_id"], r["items"]) for r in orphans] == [(3, 3)]
     # rerunning the same batch changes nothing
-    again = jobs.profile_ingest(spark, folder, out=scratch)
+    again = jobs.profile_ingest(spark, folder, out=scratch, batch_id=4)
     assert again.count() == len(got)
     assert jobs.source_archive(spark, f"{scratch}/source_archive").read().count() == len(got)
+    # a new run adds its posts
+    jobs.profile_ingest(spark, folder, out=scratch)
+    assert jobs.source_archive(spark, f"{scratch}/source_archive").read().count() == 2 * len(got)
 
 
 def test_snapshot_orphans_and_rates(spark, feed_tables):

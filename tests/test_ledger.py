@@ -70,11 +70,11 @@ def test_archive_scans_prune_team_and_date(spark, scratch):
         )
     )
     picked = posts_in_range(
-        with_event_time(archive.read()), "VMR", "2024-05-01 12:00:00", "2024-05-01 12:00:15"
+        with_event_time(archive.read("VMR")), "VMR", "2024-05-01 12:00:00", "2024-05-01 12:00:15"
     )
     assert [r["post_id"] for r in picked.collect()] == ["a"]
     plan = picked._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(team" in plan and "event_date" in plan.split("PartitionFilters")[1]
+    assert "PartitionFilters: [isnotnull(team_key" in plan and "event_date" in plan.split("PartitionFilters")[1]
 
 
 def test_catalog_tables_are_conformed(spark, small_tables):
@@ -92,3 +92,38 @@ def test_catalog_tables_are_conformed(spark, small_tables):
         "bad", "likes"
     ).createOrReplaceTempView("bad_counts")
     assert read_catalog_table(spark, "bad_counts", "archived_posts").first()["likes"] is None
+
+
+def test_writers_share_a_ledger_without_losing_batches(spark, scratch):
+    ledger = BatchLedger(spark, scratch, ROW)
+    one = lambda n: spark.createDataFrame([("A", n)], ROW)
+    assert ledger.write(one(1), 0, writer="stream") and ledger.write(one(2)) and ledger.write(one(3), 1, writer="stream")
+    assert not ledger.write(one(9), 1, writer="stream") and ledger.write(one(4), 1, writer="other")
+    assert sorted(r["n"] for r in ledger.read().collect()) == [1, 2, 3, 4]
+
+
+def test_archive_gives_back_every_team_unchanged(spark, scratch):
+    archive = PostArchive(spark, scratch)
+    teams = ["", None, "VMR", "VMR ", "vmr", "x" * 300, "a/b=c", "\u00e9"]
+    posts = [("2024-05-01T12:00:00", str(i), 1, 1, 10, team) for i, team in enumerate(teams)]
+    archive.append(spark.createDataFrame(posts, POSTS).repartition(8))
+    assert {int(r["post_id"]): r["team"] for r in archive.posts().collect()} == dict(enumerate(teams))
+    assert [r["post_id"] for r in archive.read("VMR ").collect()] == ["3"]
+
+
+def test_files_follow_the_partitions_not_the_tasks(spark, scratch):
+    archive = PostArchive(spark, scratch)
+    rows = spark.range(4000).selectExpr(
+        "'2024-05-01T12:00:00' timestamp", "string(id) post_id", "1 likes", "1 comments", "10L followers", "string(id % 10) team"
+    )
+    archive.append(rows.repartition(16))
+    assert len(archive.read().inputFiles()) <= 20
+
+
+def test_new_runs_append_and_retries_do_not(spark, small_tables, scratch):
+    from postpulse.plans import jobs
+
+    source = spark.read.parquet(f"{small_tables}/source_posts.parquet").count()
+    first = jobs.archive_append(spark, small_tables, f"{scratch}/a", batch_id=7).count()
+    assert jobs.archive_append(spark, small_tables, f"{scratch}/a", batch_id=7).count() == first
+    assert jobs.archive_append(spark, small_tables, f"{scratch}/a").count() == first + source

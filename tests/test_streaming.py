@@ -106,7 +106,7 @@ def test_replay_split_and_retry(spark, small_tables, scratch, tmp_path):
     batch = spark.read.parquet(f"{folder}/part-00000.parquet")
     accounts = spark.read.parquet(f"{small_tables}/accounts.parquet")
     archive = replay.PostArchive(spark, f"{scratch}/archive", extra=replay.TOPIC_FIELD)
-    replay.replay_batch(replay.route_posts(batch, accounts), archive, published, 0)
+    replay.replay_batch(replay.route_posts(batch, accounts), archive, published, 0, writer=f"{scratch}/checkpoint")
     assert archive.read().count() == archived.count()
 
 
@@ -220,7 +220,7 @@ def test_replay_crash_between_publish_and_archive(spark, small_tables, scratch,
     topics = replay.topic_folder(spark, f"{scratch}/topics")
     real_append = replay.PostArchive.append
 
-    def crash(self, posts, batch_id=None):
+    def crash(self, posts, batch_id=None, writer=None):
         raise Crash("stop between the two sinks")
 
     monkeypatch.setattr(replay.PostArchive, "append", crash)
