@@ -31,6 +31,11 @@ STRIDE = 4
 SHORTEST = WINDOWS[0] + STRIDE - 1
 # Longer items are looked for in pieces of between half as many words and so many.
 LONGEST = 4 * WINDOWS[-1] - 1
+# Sampled steps by window length: with six keys, 98 in 100 items with a fifth of
+# their words changed still share one, and few unrelated windows do.
+STEPS = {4: 4, 8: 6, 16: 7, 32: 8}
+# Places of an item in a text that differ less than this are checked as one.
+PLACE = 16
 
 
 class Sample(NamedTuple):
@@ -45,7 +50,7 @@ def samples(walks: int, tables: int, seed: int = 7) -> list[Sample]:
     """Random steps for ``tables`` keys per walk and window length."""
     draw = np.random.default_rng(seed)
     return [
-        Sample(walk, size, tuple(sorted(draw.choice(size, 4 if size < 32 else 5, replace=False).tolist())))
+        Sample(walk, size, tuple(sorted(draw.choice(size, STEPS[size], replace=False).tolist())))
         for walk in range(walks)
         for size in WINDOWS
         for _ in range(tables)
@@ -101,52 +106,47 @@ def fewest_edits(item: np.ndarray, text: np.ndarray) -> int:
     return best
 
 
-def item_keys(items: DataFrame, chosen: list[Sample]) -> DataFrame:
-    """Keys of every window of every item, with the item's words."""
+def item_pieces(items: DataFrame) -> DataFrame:
+    """Words (64-bit hashes) of each item, long ones in several ``piece``s."""
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = text_words(batch.column("text"))
             for row, item_id in enumerate(batch.column("item_id").to_pylist()):
                 own = found.hashes[found.first[row] : found.first[row + 1]]
-                for piece in np.array_split(own, -(-len(own) // LONGEST) or 1):
-                    if len(piece) < SHORTEST:
-                        continue
-                    size = max(w for w in WINDOWS if w == WINDOWS[0] or 2 * w <= len(piece) + 1)
-                    starts = np.arange(len(piece) - size + 1)
-                    for window, keys in walk_keys(piece, starts, chosen):
-                        if window == size:
-                            yield pa.record_batch(
-                                {
-                                    "key": keys.view(np.int64),
-                                    "item_id": np.full(len(starts), item_id or 0),
-                                    "shift": starts.astype(np.int32),
-                                    "item": pa.array([piece.tobytes()] * len(starts), pa.binary()),
-                                }
-                            )
-
-    return items.where("item_id is not null").select(F.col("item_id").cast("long"), "text").mapInArrow(
-        build, "key long, item_id long, shift int, item binary"
-    )
+                pieces = [p for p in np.array_split(own, -(-len(own) // LONGEST) or 1) if len(p) >= SHORTEST]
+                yield pa.record_batch(
+                    {"item_id": np.full(len(pieces), item_id), "item": pa.array([p.tobytes() for p in pieces], pa.binary())}
+                )
 
+    rows = items.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
+    return rows.mapInArrow(cut, "item_id long, item binary").withColumn("piece", F.xxhash64("item_id", "item"))
 
-def benchmark_matches(
-    docs: DataFrame, items: DataFrame, max_edits: float = 0.2, walks: int = 3, tables: int = 2
-) -> DataFrame:
-    """Benchmark items (``item_id``, ``text``) that occur in documents (``doc_id``, ``text``).
 
-    Returns ``doc_id``, ``text_key`` (hash of the document's text), ``item_id``,
-    ``item_words`` and ``edits``, the fewest words to insert, delete or replace
-    to find the item in the document: at most ``max_edits`` of its words.
-    Letter case and ASCII punctuation count for nothing.  Items under seven
-    words are too short to tell from chance and match nothing, as do null and
-    empty texts; items over 127 words match if one of their pieces does.  A
-    null ``doc_id`` is kept, an item without id is passed over.
-    """
+def piece_keys(pieces: DataFrame, chosen: list[Sample]) -> DataFrame:
+    """Keys of every window of every piece, and the window's first word there."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece, item in zip(*(batch.column(c).to_pylist() for c in ("piece", "item")), strict=True):
+                own = np.frombuffer(item, np.uint64)
+                size = max(w for w in WINDOWS if w == WINDOWS[0] or 2 * w <= len(own) + 1)
+                starts = np.arange(len(own) - size + 1)
+                for window, keys in walk_keys(own, starts, chosen):
+                    if window == size:
+                        yield pa.record_batch(
+                            {"key": keys.view(np.int64), "piece": np.full(len(starts), piece), "shift": starts.astype(np.int32)}
+                        )
+
+    return pieces.mapInArrow(build, "key long, piece long, shift int")
+
+
+def leaked_texts(docs: DataFrame, items: DataFrame, max_edits: float, walks: int, tables: int) -> DataFrame:
+    """Items in the texts of ``docs`` (``text_key``, ``text``); equal texts are read as one."""
     chosen = samples(walks, tables)
-    keys = saved(item_keys(items, chosen), "benchmark-keys")
+    pieces = saved(item_pieces(items), "benchmark-pieces")
+    keys = saved(piece_keys(pieces, chosen).distinct(), "benchmark-keys")
     members = key_filter(keys.select("key").distinct(), "key")
-    before = np.int64(LONGEST + 1)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,63 +155,78 @@ def benchmark_matches(
                 owner = found.owner()
                 starts = np.arange(0, len(owner), STRIDE)
                 room = found.first[owner[starts] + 1] - starts
-                hits = []
                 for window, own in walk_keys(found.hashes, starts, chosen):
                     passed = np.flatnonzero((room >= window) & may_hold(members.value, own))
-                    hits.append((starts[passed], own[passed], np.full(len(passed), window)))
-                at, key, window = map(np.concatenate, zip(*hits, strict=True))
-                if not len(at):
-                    continue
-                row = owner[at]
-                low = np.maximum(found.first[row], at - np.minimum(4 * window, before))
-                high = np.minimum(found.first[row + 1], at + np.minimum(5 * window, before + window))
-                near = [found.hashes[a:b].tobytes() for a, b in zip(low.tolist(), high.tolist(), strict=True)]
-                yield pa.record_batch(
-                    {
-                        "key": key.view(np.int64),
-                        "doc_id": part.column("doc_id").take(pa.array(row)),
-                        "text_key": part.column("text_key").take(pa.array(row)),
-                        "at": at - found.first[row],
-                        "near": pa.array(near, pa.binary()),
-                    }
-                )
+                    row = owner[starts[passed]]
+                    yield pa.record_batch(
+                        {
+                            "key": own[passed].view(np.int64),
+                            "text_key": part.column("text_key").take(pa.array(row)),
+                            "at": starts[passed] - found.first[row],
+                        }
+                    )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column("item").to_pylist(), batch.column("near").to_pylist(), strict=True)
-            edits = [fewest_edits(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in pairs]
-            sizes = pc.divide(pc.binary_length(batch.column("item")), 8).cast(pa.int32())
-            yield pa.record_batch(
-                {
-                    **{c: batch.column(c) for c in ("doc_id", "text_key", "item_id")},
-                    "item_words": sizes,
-                    "edits": pa.array(edits, pa.int32()),
-                }
-            )
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
-    hits = texts.mapInArrow(look, "key long, doc_id long, text_key long, at long, near binary")
-    # Hits of one occurrence under several keys are the same pair to verify.
-    pairs = (
-        hits.join(keys, "key")
-        .withColumn("place", F.col("at") - F.col("shift"))
-        .dropDuplicates(["doc_id", "text_key", "item_id", "item", "place"])
-    )
-    checked = pairs.select("doc_id", "text_key", "item_id", "item", "near").mapInArrow(
-        verify, "doc_id long, text_key long, item_id long, item_words int, edits int"
+            for part in slices(batch):
+                found = text_words(part.column("text"))
+                rows = []
+                for row, text_key in enumerate(part.column("text_key").to_pylist()):
+                    own = found.hashes[found.first[row] : found.first[row + 1]]
+                    for c in part.column("candidates")[row].as_py():
+                        item = np.frombuffer(c["item"], np.uint64)
+                        slack, begin = PLACE + len(item) // 4, c["place"] * PLACE
+                        near = own[max(begin - slack, 0) : begin + PLACE + len(item) + slack]
+                        rows.append((text_key, c["item_id"], len(item), fewest_edits(item, near)))
+                kinds = {"text_key": pa.int64(), "item_id": pa.int64(), "item_words": pa.int32(), "edits": pa.int32()}
+                columns = zip(*rows, strict=True) if rows else [[]] * 4
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], [*kinds])
+
+    hits = docs.mapInArrow(look, "key long, text_key long, at long")
+    place = F.floor((F.col("at") - F.col("shift")) / PLACE).alias("place")
+    places = saved(hits.join(keys, "key").select("text_key", "piece", place).distinct(), "benchmark-places")
+    candidates = (
+        places.join(pieces, "piece").groupBy("text_key").agg(F.collect_list(F.struct("item_id", "item", "place")).alias("candidates"))
     )
+    # The semi join leaves the texts to check; equal ones become one before they move.
+    texts = docs.join(places.select("text_key").distinct(), "text_key", "left_semi")
+    texts = texts.groupBy("text_key").agg(F.any_value("text").alias("text"))
+    checked = texts.join(candidates, "text_key").select("text_key", "text", "candidates")
     return (
-        checked.where(F.col("edits") <= F.lit(max_edits) * F.col("item_words"))
-        .groupBy("doc_id", "text_key", "item_id")
+        checked.mapInArrow(verify, "text_key long, item_id long, item_words int, edits int")
+        .where(F.col("edits") <= F.lit(max_edits) * F.col("item_words"))
+        .groupBy("text_key", "item_id")
         .agg(F.max("item_words").alias("item_words"), F.min("edits").alias("edits"))
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """``docs`` without those in which a benchmark item occurs; all columns stay."""
-    leaks = saved(benchmark_matches(docs, items, **options).select("doc_id", "text_key").distinct(), "leaks")
-    leaks = leaks.alias("leaks")
-    same = F.col("docs.doc_id").cast("long").eqNullSafe(F.col("leaks.doc_id")) & (
-        F.xxhash64("docs.text") == F.col("leaks.text_key")
-    )
-    return docs.alias("docs").join(leaks, same, "left_anti")
+def with_text_key(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).where("text is not null")
+
+
+def benchmark_matches(
+    docs: DataFrame, items: DataFrame, max_edits: float = 0.2, walks: int = 3, tables: int = 2
+) -> DataFrame:
+    """Benchmark items (``item_id``, ``text``) that occur in documents (``doc_id``, ``text``).
+
+    Returns ``doc_id``, ``item_id``, ``item_words`` and ``edits``, the fewest
+    words to insert, delete or replace to find the item in the document: at
+    most ``max_edits`` of its words.  Letter case and ASCII punctuation count
+    for nothing.  Items under seven words are too short to tell from chance and
+    match nothing, as do null and empty texts; items over 127 words match if
+    one of their pieces does.  A null ``doc_id`` is kept, an item without id is
+    passed over, repeated rows give one result and other columns are not read.
+    """
+    keyed = with_text_key(docs)
+    leaks = saved(leaked_texts(keyed.select("text_key", "text"), items, max_edits, walks, tables), "leaks")
+    return keyed.select("doc_id", "text_key").join(leaks, "text_key").distinct().drop("text_key")
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, max_edits: float = 0.2, walks: int = 3, tables: int = 2
+) -> DataFrame:
+    """``docs`` without those in which a benchmark item occurs, as in
+    :func:`benchmark_matches`; all columns and repeated rows stay."""
+    texts = with_text_key(docs).select("text_key", "text")
+    leaks = saved(leaked_texts(texts, items, max_edits, walks, tables).select("text_key").distinct(), "leaks")
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["text_key"], "left_anti")
