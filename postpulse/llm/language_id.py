@@ -157,7 +157,7 @@ def language_of(model: LanguageModel, text: Column | str, spark) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         known = shared.value
         names, scores = [], []
-        for part in slices(pa.record_batch({"text": texts}), size=1 << 22):
+        for part in slices(pa.record_batch({"text": texts}), size=1 << 21):
             counts, letters = phrase_counts(known, [t or "" for t in part.column("text").to_pylist()])
             cost = counts * np.log2(np.maximum(known.lengths, 2))
             order = np.sort(cost, axis=1)

@@ -24,10 +24,12 @@ from postpulse.llm import (
     vector_links,
     warc,
 )
+from postpulse.llm.storage import limit_batches
 from postpulse.session import run_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
@@ -59,6 +61,7 @@ def held_out(doc_id: Column | str) -> Column:
 
 
 def learnt_languages(documents: DataFrame) -> language_id.LanguageModel:
+    limit_batches(documents.sparkSession)
     return language_id.learn_languages(documents.where(~held_out("doc_id")))
 
 
@@ -79,9 +82,7 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents, with their distance in words."""
-    return decontaminate.benchmark_matches(
-        table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
-    ).drop("text_key")
+    return decontaminate.benchmark_matches(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
 
 
 def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

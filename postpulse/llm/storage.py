@@ -1,8 +1,8 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables in the folder that all executors share, and the size of batches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.session import run_dir
 
@@ -16,3 +16,12 @@ def saved(rows: DataFrame, name: str) -> DataFrame:
     path = run_dir(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def limit_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Hand at most ``rows`` texts to Python at a time.
+
+    Spark's own limit suits narrow rows; batches of so many documents would
+    take much of an executor's memory, in the JVM and in each Python worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
