@@ -32,7 +32,9 @@ MOST_LISTS = 4096
 LEAST_SAMPLE = 16_384
 BLOCK = 4096
 # Cosines at a time in a search, and exact ones among them.
-AT_ONCE, EXACT_AT_ONCE = 1 << 22, 1 << 15
+AT_ONCE, EXACT_AT_ONCE = 1 << 20, 1 << 15
+# Bounds the error of single precision in cosines with codes.
+ROUNDING = 1e-5
 
 
 class Index(NamedTuple):
@@ -159,12 +161,14 @@ def search_block(rows: pa.Table, index: Index | None, least: float) -> Iterator[
     lists = rows.column("sought").combine_chunks().take(pa.array(members))
     sought[np.repeat(np.arange(len(members)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()] = True
     step = max(1, AT_ONCE // len(members))
+    short = points.astype(np.float32)
+    tables = [w.astype(np.float32) for w in words]
     for begin in range(0, len(points), step):
         some = slice(begin, begin + step)
-        near = np.repeat((points[some] @ centres[this])[:, None], len(members), 1) + error[members]
-        for k, (own, word) in enumerate(zip(parts, words, strict=True)):
-            near += (points[some, own] @ word.T)[:, codes[:, k]]
-        left, right = np.nonzero(near >= least - 1e-9)
+        near = error[members, None].astype(np.float32) + short[some] @ centres[this].astype(np.float32)
+        for k, own in enumerate(parts):
+            near += (tables[k] @ short[some, own].T)[codes[:, k]]
+        right, left = np.nonzero(near >= least - ROUNDING)
         left += begin
         # Two members meet twice here; others may meet in the list that is home to the first.
         once = np.where(home[left] == this, left < members[right], (this < home[left]) | ~sought[right, home[left]])
@@ -228,7 +232,7 @@ def unit_vector(vectors: pa.Array) -> pa.Array:
 def near_duplicate_vectors(
     vectors: DataFrame,
     least_cosine: float = 0.9,
-    reach: float = 3.0,
+    reach: float = 1.2,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -238,7 +242,8 @@ def near_duplicate_vectors(
     or more, ``component_id`` is the smallest id reachable over such links and
     ``kept`` marks the rows that bear it.  No link below the limit is
     returned; ``reach`` sets how many lists are searched and so how few links
-    are missed.  Vectors that are null, empty, zero, or have null or
+    are missed: with 1.2, about 1 in 100 of those at a cosine of 0.9, and fewer
+    of closer ones.  Vectors that are null, empty, zero, or have null or
     non-finite components link with nothing, nor do vectors of different
     lengths.  Equal vectors are searched for once.  A row with a null id is
     kept with a null component unless it is linked to one that has an id.
