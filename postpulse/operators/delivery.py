@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.rates import post_interactions
 from postpulse.functions.text import bound_text
 from postpulse.operators.decode import decode_fields
-from postpulse.operators.dimension import checked_broadcast, only_account_teams
+from postpulse.operators.dimension import checked_broadcast, normalized_team, only_account_teams
 from postpulse.operators.windows import tumbling
 
 SIX_FIELDS = ("timestamp", "post_id", "likes", "comments", "followers", "team")
@@ -73,10 +73,9 @@ def unmapped_teams(stream_posts: DataFrame, archive_posts: DataFrame, accounts:
     )
     teams = checked_broadcast(accounts.select("team").where(F.col("team").isNotNull()).distinct())
     unmapped = counts.join(teams, "team", "left_anti")
-    normalized = F.upper(F.regexp_replace(F.col("team"), r"(?U)^\s+|\s+$", ""))
     suggestions = teams.select(F.col("team").alias("suggested_team"))
     return unmapped.join(
-        suggestions, normalized == F.col("suggested_team"), "left"
+        suggestions, normalized_team(F.col("team")) == F.col("suggested_team"), "left"
     ).select("team", "stream_posts", "archive_posts", "suggested_team")
 
 
@@ -102,7 +101,7 @@ def late_post_profile(posts: DataFrame, accounts: DataFrame, duration: int = 15)
     """Per account: posts, those received after their window closed, the
     greatest such lateness in seconds, and those received before their own
     post time."""
-    timed = only_account_teams(posts.where(F.col("event_time").isNotNull()), accounts)
+    timed = posts.where(F.col("event_time").isNotNull())
     window_end = tumbling(F.col("event_time"), duration).end
     lateness = F.unix_micros(F.col("received_at")) - F.unix_micros(window_end)
     flagged = timed.select(
@@ -110,7 +109,7 @@ def late_post_profile(posts: DataFrame, accounts: DataFrame, duration: int = 15)
         lateness.alias("late_us"),
         (F.col("received_at") < F.col("event_time")).alias("early"),
     )
-    return flagged.groupBy("team").agg(
+    profile = flagged.groupBy("team").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count(F.when(F.col("late_us") > 0, True)).alias("late_posts"),
         (F.max(F.when(F.col("late_us") > 0, F.col("late_us"))) / F.lit(1_000_000.0)).alias(
@@ -118,6 +117,7 @@ def late_post_profile(posts: DataFrame, accounts: DataFrame, duration: int = 15)
         ),
         F.count(F.when(F.col("early"), True)).alias("early_posts"),
     )
+    return only_account_teams(profile, accounts)
 
 
 def partition_progress(messages: DataFrame) -> DataFrame:
@@ -228,13 +228,12 @@ def redelivery_inflation(messages: DataFrame, accounts: DataFrame) -> DataFrame:
     ``inflation_pct`` is the excess over the distinct total, in percent
     (NULL when that total is 0 or NULL).
 
-    Copies are first collapsed per (topic, payload bytes) with map-side
-    combining, so the per-team totals aggregate one row per payload.
+    Copies are first collapsed per (topic, payload digest) with map-side
+    combining, so payloads are not shuffled and the per-team totals aggregate
+    one row per payload.
     """
-    timed = only_account_teams(
-        decode_fields(messages).where(F.col("event_time").isNotNull()), accounts
-    )
-    per_payload = timed.groupBy("team", "topic", "value").agg(
+    timed = decode_fields(messages).where(F.col("event_time").isNotNull())
+    per_payload = timed.groupBy("team", "topic", F.sha2("value", 256)).agg(
         F.count(F.lit(1)).alias("copies"),
         F.first(post_interactions(F.col("likes"), F.col("comments"))).alias("each"),
     )
@@ -245,7 +244,7 @@ def redelivery_inflation(messages: DataFrame, accounts: DataFrame) -> DataFrame:
         F.sum("each").alias("distinct_interactions"),
     )
     excess = F.col("interactions") - F.col("distinct_interactions")
-    return totals.select(
+    return only_account_teams(totals, accounts).select(
         "team",
         "deliveries",
         "redeliveries",

@@ -9,7 +9,7 @@ splits a skewed key).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows of a narrow dimension (a few short columns) safe to ship to every
@@ -41,3 +41,9 @@ def only_account_teams(df: DataFrame, accounts: DataFrame, column: str = "team")
     """Rows of ``df`` whose ``column`` is exactly an account's team code."""
     teams = account_teams(accounts).withColumnRenamed("team", "__team")
     return df.join(teams, df[column] == teams["__team"], "left_semi")
+
+
+def normalized_team(team: Column) -> Column:
+    """A team value without outer white space and in upper case: the account
+    code it most likely means."""
+    return F.upper(F.regexp_replace(team, r"(?U)^\s+|\s+$", ""))

@@ -17,7 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postpulse.operators import batch, decode, delivery, ingest, publish, ranking, reconcile
+from postpulse.operators import (
+    audience,
+    batch,
+    correction,
+    decode,
+    delivery,
+    ingest,
+    publish,
+    ranking,
+    reconcile,
+    refreshes,
+)
 from postpulse.operators.dimension import checked_broadcast
 from postpulse.operators.windows import as_results, engagement_windows, rate_series, window_aggregates
 from postpulse.schema import POST, POST_FIELDS
@@ -50,6 +61,12 @@ def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_archive(configure(spark), tables_dir)
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to a new table at ``path`` and read back."""
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _table(spark, tables_dir, "accounts")
 
@@ -67,8 +84,7 @@ def undecodable_messages(spark: SparkSession, tables_dir: str, out: str | None =
     quarantine table and returned from it."""
     rejected = decode.rejected_messages(_messages(spark, tables_dir))
     target = out or run_dir(spark, "quarantine")
-    rejected.write.mode("errorifexists").parquet(target)
-    return spark.read.schema(rejected.schema).parquet(target)
+    return _stored(rejected, target)
 
 
 def windowed_engagement(spark: SparkSession, tables_dir: str, duration: int = 15) -> DataFrame:
@@ -308,6 +324,35 @@ def stream_archive_post_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def corrected_engagement(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Windows over stream and archive together, every real post counted once.
+
+    Writes under ``out``: ``posts`` (the merged posts) and ``left_out`` (copies
+    without event time or account, with the reason).
+    """
+    stream = _stream_posts(spark, tables_dir)
+    copies = correction.post_copies(stream, _archive(spark, tables_dir), _accounts(spark, tables_dir))
+    target = out or run_dir(spark, "corrected-engagement")
+    correction.left_out(copies).write.mode("errorifexists").parquet(f"{target}/left_out")
+    posts = _stored(correction.merged_posts(copies), f"{target}/posts")
+    return correction.corrected_windows(posts, stream)
+
+
+def refresh_error_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Error metrics of each result that an hourly refresh of the stream's
+    windows would have published, by the time messages were received.
+
+    Writes under ``out``: ``windows``, from which
+    :func:`postpulse.operators.refreshes.published_at` reads any of the
+    results back without the messages, and ``refreshes``, their times.
+    """
+    stream = _stream_posts(spark, tables_dir)
+    target = out or run_dir(spark, "refresh-history")
+    versions = _stored(refreshes.window_versions(stream), f"{target}/windows")
+    times = _stored(refreshes.refresh_times(stream), f"{target}/refreshes")
+    return refreshes.error_history(versions, times, _archive(spark, tables_dir), _accounts(spark, tables_dir))
+
+
 # --- scrape ingest --------------------------------------------------------
 
 
@@ -337,6 +382,16 @@ def scrape_engagement_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def account_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Followers and engagement rate of each scrape beside the one before it."""
+    return audience.account_trend(_table(spark, tables_dir, "feed_items"), _table(spark, tables_dir, "profile_scrapes"))
+
+
+def hashtag_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engagement of posts with each hashtag, relative to their account's posts."""
+    return audience.hashtag_engagement(_table(spark, tables_dir, "feed_items"))
+
+
 def profile_ingest(
     spark: SparkSession, tables_dir: str, out: str | None = None, batch_id: int | None = None
 ) -> DataFrame:
