@@ -459,13 +459,25 @@ TOPIC_FIELD = T.StructType([T.StructField("topic", T.StringType())])
 
 
 def replay_batch(
-    routed: DataFrame, archive: PostArchive, topics: BatchLedger, batch_id: int | None, writer: str = "replay"
+    routed: DataFrame,
+    archive: PostArchive,
+    topics: BatchLedger | str,
+    batch_id: int | None,
+    writer: str = "replay",
 ) -> None:
     """Publish one batch of routed posts and append it to the archive, both
-    keyed by ``writer`` and ``batch_id`` so a retried batch is written once."""
+    keyed by ``writer`` and ``batch_id`` so a retried batch is written once.
+
+    ``topics`` is an offline folder or the servers of a Kafka cluster, to
+    which a retried batch is sent again.
+    """
     routed = routed.persist()
     try:
-        topic_io.publish_offline(publish.topic_messages(routed), topics, batch_id, writer)
+        messages = publish.topic_messages(routed)
+        if isinstance(topics, str):
+            topic_io.kafka_publish(messages, topics)
+        else:
+            topic_io.publish_offline(messages, topics, batch_id, writer)
         archive.append(routed, batch_id, writer)
     finally:
         routed.unpersist()
