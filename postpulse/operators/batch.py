@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.rates import batch_interactions_sum, batch_rate
 from postpulse.functions.text import parse_bound
-from postpulse.operators.dimension import checked_broadcast
 
 
 def posts_in_range(archive_posts: DataFrame, team: str, start: str, end: str) -> DataFrame:
@@ -70,7 +69,7 @@ def team_totals(archive_posts: DataFrame) -> DataFrame:
 def account_ranking(totals: DataFrame, accounts: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` accounts by whole-archive engagement rate (ties by team
     code), with their display names."""
-    names = checked_broadcast(accounts.select("team", "display_name"))
+    names = accounts.select("team", "display_name")
     order = (F.col("engagement_rate").desc(), F.col("team").asc())
     # orderBy + limit plans as a per-partition top-k merged on one task, so
     # only ``top`` rows per partition ever move; the rank is then numbered

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.rates import post_interactions
 from postpulse.functions.text import bound_text
 from postpulse.operators.decode import decode_fields
-from postpulse.operators.dimension import checked_broadcast, normalized_team, only_account_teams
+from postpulse.operators.dimension import normalized_team, only_account_teams
 from postpulse.operators.windows import tumbling
 
 SIX_FIELDS = ("timestamp", "post_id", "likes", "comments", "followers", "team")
@@ -71,7 +71,7 @@ def unmapped_teams(stream_posts: DataFrame, archive_posts: DataFrame, accounts:
             F.sum("a").cast("long").alias("archive_posts"),
         )
     )
-    teams = checked_broadcast(accounts.select("team").where(F.col("team").isNotNull()).distinct())
+    teams = accounts.select("team").where(F.col("team").isNotNull()).distinct()
     unmapped = counts.join(teams, "team", "left_anti")
     suggestions = teams.select(F.col("team").alias("suggested_team"))
     return unmapped.join(
@@ -87,9 +87,7 @@ def topic_team_mismatch(posts: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy("topic", "team")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
-    owners = checked_broadcast(
-        accounts.select(F.col("username").alias("topic"), F.col("team").alias("expected_team"))
-    )
+    owners = accounts.select(F.col("username").alias("topic"), F.col("team").alias("expected_team"))
     return (
         counted.join(owners, "topic")
         .where(F.col("team") != F.col("expected_team"))

@@ -1,10 +1,8 @@
 """Joins against small dimension tables (accounts, profiles).
 
-A dimension is broadcast only after its size has been checked: the check
-counts at most ``max_rows + 1`` rows, so it stops early on a large table.
-Beyond the bound the join is left to the planner, which shuffles both sides
-(and, with adaptive execution, still broadcasts if runtime sizes allow, or
-splits a skewed key).
+No join is forced to broadcast: Spark does it while the table is below its own
+size threshold, and else shuffles both sides and splits skewed keys.  Results
+are therefore aggregated per team before they are joined.
 """
 
 from __future__ import annotations
@@ -12,20 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a narrow dimension (a few short columns) safe to ship to every
-# executor: about 100k rows is a few tens of MB at most.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint if it is proven small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def account_teams(accounts: DataFrame) -> DataFrame:
     """The team codes of the account mapping, ready to semi-join on.
@@ -34,7 +18,7 @@ def account_teams(accounts: DataFrame) -> DataFrame:
     match, so a repeated code could not change the result, and skipping the
     ``distinct`` saves a shuffle.
     """
-    return checked_broadcast(accounts.select("team").where(F.col("team").isNotNull()))
+    return accounts.select("team").where(F.col("team").isNotNull())
 
 
 def only_account_teams(df: DataFrame, accounts: DataFrame, column: str = "team") -> DataFrame:

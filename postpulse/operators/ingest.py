@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import iso_capture_text
-from postpulse.operators.dimension import checked_broadcast
 
 FEED_COLUMNS = ("scrape_id", "feed_pos", "shortcode", "likes", "comments", "captured_at")
 FEED_KEY = ("scrape_id", "feed_pos")
@@ -34,8 +33,8 @@ def first_posts(feed: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
 
 
 def profiles_dimension(profiles: DataFrame) -> DataFrame:
-    """Scrape profiles, broadcast when proven small."""
-    return checked_broadcast(profiles.select("scrape_id", "username", "team", "followers", "scraped_at"))
+    """What posts take from their scrape's profile."""
+    return profiles.select("scrape_id", "username", "team", "followers", "scraped_at")
 
 
 def attach_follower_snapshot(feed: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -72,8 +71,8 @@ def orphan_feed_items(feed: DataFrame, profiles: DataFrame) -> DataFrame:
     """Scrapes present in the feed export but missing from the profiles, with
     their distinct item count and capture time range."""
     # An anti join ignores repeats on its right side, so the scrape ids need
-    # no de-duplication before the size-checked broadcast.
-    known = checked_broadcast(profiles.select("scrape_id"))
+    # no de-duplication before the join.
+    known = profiles.select("scrape_id")
     orphans = feed.join(known, "scrape_id", "left_anti")
     per_item = orphans.groupBy("scrape_id", "feed_pos").agg(
         F.min("captured_at").alias("first_captured"), F.max("captured_at").alias("last_captured")

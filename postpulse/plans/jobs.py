@@ -29,7 +29,6 @@ from postpulse.operators import (
     reconcile,
     refreshes,
 )
-from postpulse.operators.dimension import checked_broadcast
 from postpulse.operators.windows import as_results, engagement_windows, rate_series, window_aggregates
 from postpulse.schema import POST, POST_FIELDS
 from postpulse.session import configure, run_dir
@@ -115,7 +114,7 @@ def topic_windowed_engagement(spark: SparkSession, tables_dir: str, duration: in
     """
     per_topic = window_aggregates(_stream_posts(spark, tables_dir), duration, key="topic")
     owners = _accounts(spark, tables_dir).select(F.col("username").alias("topic"), "team")
-    keyed = per_topic.join(checked_broadcast(owners), "topic")
+    keyed = per_topic.join(owners, "topic")
     return as_results(keyed, key="team")
 
 

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from postpulse.operators.dimension import checked_broadcast
 
 COMMIT = T.StructType(
     [
@@ -150,10 +149,9 @@ class BatchLedger:
 
     def _winning_attempts(self) -> DataFrame:
         # One committed attempt per write: a retry that raced an earlier
-        # successful attempt is ignored.  The log has one row per batch and is
-        # broadcast while it is proven small.
+        # successful attempt is ignored.  The log has one row per batch.
         first = F.min_by(F.struct("batch_id", "attempt"), "committed_at")
-        return checked_broadcast(self.commits().groupBy("write_key").agg(first.alias("first")).select("first.*"))
+        return self.commits().groupBy("write_key").agg(first.alias("first")).select("first.*")
 
     def read(self, with_batch_id: bool = False) -> DataFrame:
         """All committed rows, honouring replacements."""
@@ -169,10 +167,8 @@ class BatchLedger:
             .agg(F.max("batch_id").alias("floor_batch"))
         )
         for column in self.replaceable:
-            floors = checked_broadcast(
-                replaced.where(F.col("replaced_column") == column).select(
-                    F.col("replaced_value").alias("__value"), "floor_batch"
-                )
+            floors = replaced.where(F.col("replaced_column") == column).select(
+                F.col("replaced_value").alias("__value"), "floor_batch"
             )
             rows = (
                 rows.join(floors, rows[column] == floors["__value"], "left")

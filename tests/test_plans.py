@@ -66,20 +66,11 @@ def test_aggregates_combine_before_the_shuffle(spark, small_tables, job):
         assert "HashAggregate" in lines[i + 1], lines[i : i + 2]
 
 
-def test_broadcast_only_when_proven_small(spark, small_tables):
-    from postpulse.operators.dimension import checked_broadcast, fits_broadcast
-
-    accounts = spark.read.parquet(f"{small_tables}/accounts.parquet")
-    assert fits_broadcast(accounts) and not fits_broadcast(accounts, max_rows=5)
-    assert checked_broadcast(accounts, max_rows=5) is accounts
-    hinted = checked_broadcast(accounts)
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-
-
 def test_comparison_join_reuses_the_aggregate_partitioning(spark, small_tables):
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
     saved = {k: spark.conf.get(k) for k in keys}
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # the account list is below the limit, the posts are not
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         lines = plan(jobs.window_comparison(spark, small_tables)).splitlines()
