@@ -232,7 +232,7 @@ def unit_vector(vectors: pa.Array) -> pa.Array:
 def near_duplicate_vectors(
     vectors: DataFrame,
     least_cosine: float = 0.9,
-    reach: float = 1.2,
+    reach: float = 3.0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -242,8 +242,7 @@ def near_duplicate_vectors(
     or more, ``component_id`` is the smallest id reachable over such links and
     ``kept`` marks the rows that bear it.  No link below the limit is
     returned; ``reach`` sets how many lists are searched and so how few links
-    are missed: with 1.2, about 1 in 100 of those at a cosine of 0.9, and fewer
-    of closer ones.  Vectors that are null, empty, zero, or have null or
+    are missed.  Vectors that are null, empty, zero, or have null or
     non-finite components link with nothing, nor do vectors of different
     lengths.  Equal vectors are searched for once.  A row with a null id is
     kept with a null component unless it is linked to one that has an id.

@@ -107,6 +107,19 @@ def test_vector_links_match_brute_force(spark):
     assert [r.n_links for r in last] == [0, 0, 0, 0, 0, 0, 1, 1] and [r.kept for r in last] == [True] * 7 + [False]
 
 
+def test_vector_links_are_found_across_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "LIST_SIZE", 12)
+    draw = np.random.default_rng(8)
+    first, step = draw.normal(size=(2, 3000, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    step -= (step * first).sum(1, keepdims=True) * first
+    step /= np.linalg.norm(step, axis=1, keepdims=True)
+    second = 0.901 * first + np.sqrt(1 - 0.901**2) * step
+    rows = [(i, v) for i, v in enumerate(np.concatenate([first, second]).tolist())]
+    found = vector_links.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert found.where("n_links = 1").count() >= 0.999 * len(rows)
+
+
 def test_no_pages_or_vectors(spark, scratch):
     warc.write_pages(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
     assert warc.read_archives(spark, f"{scratch}/none").collect() == []
