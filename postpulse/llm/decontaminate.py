@@ -6,12 +6,14 @@ and step decides whether it moves on.  Two sequences a few edits apart soon
 walk in step again, so their outputs differ in few places, and samples of
 these places (bit-sampling LSH) are often equal.  Windows of documents, sized
 like the items, that share a sample with an item are checked by their exact
-edit distance in words.
+edit distance in words.  Items too short for such windows are cut into one run
+more than they may have edits, so that one run is unchanged and is looked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -25,15 +27,16 @@ from postpulse.llm.storage import saved
 from postpulse.llm.words import ASCII_MARKS, BASE, Words, mix, slices, words
 
 # Window lengths; an item uses the longest one that fits into it about twice.
-WINDOWS = (4, 8, 16, 32)
+WINDOWS = (8, 16, 32)
 # Documents are read at every so many words, items at each word.
 STRIDE = 4
-SHORTEST = WINDOWS[0] + STRIDE - 1
+# Shorter items are looked for by unchanged runs, those under ``EXACT`` words whole.
+SHORTEST, EXACT = 2 * WINDOWS[0] - 1, 7
 # Longer items are looked for in pieces of between half as many words and so many.
 LONGEST = 4 * WINDOWS[-1] - 1
-# Sampled steps by window length: with six keys, 98 in 100 items with a fifth of
-# their words changed still share one, and few unrelated windows do.
-STEPS = {4: 4, 8: 6, 16: 7, 32: 8}
+# Sampled steps by window length: with twelve keys, 98 in 100 items of any length
+# with a fifth of their words changed still share one.
+STEPS = {8: 5, 16: 5, 32: 6}
 # Places of an item in a text that differ less than this are checked as one.
 PLACE = 16
 
@@ -79,23 +82,43 @@ def walk_keys(hashes: np.ndarray, starts: np.ndarray, chosen: list[Sample]) -> I
             yield sample.window, mix(key)
 
 
+def run_keys(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Keys of the runs of ``length`` words at ``starts``."""
+    hashes = np.concatenate([hashes, np.zeros(length, np.uint64)])
+    keys = np.full(len(starts), mix(np.array([10**6 + length], np.uint64))[0])
+    for k in range(length):
+        keys = keys * np.uint64(BASE) + hashes[starts + k]
+    return mix(keys)
+
+
+def window_length(size: int) -> int:
+    """Length of the windows by which an item of ``size`` words is looked for."""
+    return max(w for w in WINDOWS if 2 * w <= size + 1)
+
+
+def run_length(size: int, max_edits: float) -> int:
+    """Length of the runs of a short item, one of which no allowed edits touch."""
+    edits = int(max_edits * size) if size >= EXACT else 0
+    return max(size // (edits + 1), 1)
+
+
 def text_words(texts: pa.Array) -> Words:
     """Words in lower case without ASCII marks."""
     return words(pc.utf8_lower(texts.cast(pa.large_string())), ASCII_MARKS)
 
 
-def fewest_edits(item: np.ndarray, text: np.ndarray) -> int:
+def fewest_edits(item: list[int], text: list[int]) -> int:
     """Smallest edit distance in words between ``item`` and any stretch of ``text``.
 
     Myers' bit-parallel scheme: one pass over the text, one bit per item word.
     """
     places: dict[int, int] = {}
-    for i, word in enumerate(item.tolist()):
+    for i, word in enumerate(item):
         places[word] = places.get(word, 0) | 1 << i
     full, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
     rises, falls, score = full, 0, len(item)
     best = score
-    for word in text.tolist():
+    for word in text:
         match = places.get(word, 0)
         level = (((match & rises) + rises) ^ rises) | match | falls
         up, down = falls | (full & ~(level | rises)), rises & level
@@ -114,7 +137,7 @@ def item_pieces(items: DataFrame) -> DataFrame:
             found = text_words(batch.column("text"))
             for row, item_id in enumerate(batch.column("item_id").to_pylist()):
                 own = found.hashes[found.first[row] : found.first[row + 1]]
-                pieces = [p for p in np.array_split(own, -(-len(own) // LONGEST) or 1) if len(p) >= SHORTEST]
+                pieces = [p for p in np.array_split(own, -(-len(own) // LONGEST) or 1) if len(p)]
                 yield pa.record_batch(
                     {"item_id": np.full(len(pieces), item_id), "item": pa.array([p.tobytes() for p in pieces], pa.binary())}
                 )
@@ -123,29 +146,37 @@ def item_pieces(items: DataFrame) -> DataFrame:
     return rows.mapInArrow(cut, "item_id long, item binary").withColumn("piece", F.xxhash64("item_id", "item"))
 
 
-def piece_keys(pieces: DataFrame, chosen: list[Sample]) -> DataFrame:
-    """Keys of every window of every piece, and the window's first word there."""
+def piece_keys(pieces: DataFrame, chosen: list[Sample], max_edits: float) -> DataFrame:
+    """Keys of every window or run of every piece, and its first word there."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece, item in zip(*(batch.column(c).to_pylist() for c in ("piece", "item")), strict=True):
                 own = np.frombuffer(item, np.uint64)
-                size = max(w for w in WINDOWS if w == WINDOWS[0] or 2 * w <= len(own) + 1)
-                starts = np.arange(len(own) - size + 1)
-                for window, keys in walk_keys(own, starts, chosen):
-                    if window == size:
-                        yield pa.record_batch(
-                            {"key": keys.view(np.int64), "piece": np.full(len(starts), piece), "shift": starts.astype(np.int32)}
-                        )
+                if len(own) < SHORTEST:
+                    size = run_length(len(own), max_edits)
+                    starts = np.arange(0, len(own) - size + 1, size)
+                    found = [run_keys(own, starts, size)]
+                else:
+                    size = window_length(len(own))
+                    starts = np.arange(len(own) - size + 1)
+                    found = [keys for window, keys in walk_keys(own, starts, chosen) if window == size]
+                for keys in found:
+                    yield pa.record_batch(
+                        {"key": keys.view(np.int64), "piece": np.full(len(starts), piece), "shift": starts.astype(np.int32)}
+                    )
 
     return pieces.mapInArrow(build, "key long, piece long, shift int")
 
 
 def leaked_texts(docs: DataFrame, items: DataFrame, max_edits: float, walks: int, tables: int) -> DataFrame:
     """Items in the texts of ``docs`` (``text_key``, ``text``); equal texts are read as one."""
-    chosen = samples(walks, tables)
     pieces = saved(item_pieces(items), "benchmark-pieces")
-    keys = saved(piece_keys(pieces, chosen).distinct(), "benchmark-keys")
+    sizes = [r.size for r in pieces.select((F.length("item") / 8).cast("int").alias("size")).distinct().collect()]
+    windows = {window_length(n) for n in sizes if n >= SHORTEST}
+    runs = sorted({run_length(n, max_edits) for n in sizes if n < SHORTEST})
+    chosen = [s for s in samples(walks, tables) if s.window in windows]
+    keys = saved(piece_keys(pieces, chosen, max_edits).distinct(), "benchmark-keys")
     members = key_filter(keys.select("key").distinct(), "key")
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,10 +184,15 @@ def leaked_texts(docs: DataFrame, items: DataFrame, max_edits: float, walks: int
             for part in slices(batch):
                 found = text_words(part.column("text"))
                 owner = found.owner()
-                starts = np.arange(0, len(owner), STRIDE)
-                room = found.first[owner[starts] + 1] - starts
-                for window, own in walk_keys(found.hashes, starts, chosen):
-                    passed = np.flatnonzero((room >= window) & may_hold(members.value, own))
+                every = np.arange(len(owner))
+                room = found.first[owner + 1] - every
+                some = every[::STRIDE]
+                looked = chain(
+                    ((some, window, own) for window, own in walk_keys(found.hashes, some, chosen)),
+                    ((every, length, run_keys(found.hashes, every, length)) for length in runs),
+                )
+                for starts, length, own in looked:
+                    passed = np.flatnonzero((room[starts] >= length) & may_hold(members.value, own))
                     row = owner[starts[passed]]
                     yield pa.record_batch(
                         {
@@ -172,12 +208,14 @@ def leaked_texts(docs: DataFrame, items: DataFrame, max_edits: float, walks: int
                 found = text_words(part.column("text"))
                 rows = []
                 for row, text_key in enumerate(part.column("text_key").to_pylist()):
-                    own = found.hashes[found.first[row] : found.first[row + 1]]
+                    own = found.hashes[found.first[row] : found.first[row + 1]].tolist()
                     for c in part.column("candidates")[row].as_py():
-                        item = np.frombuffer(c["item"], np.uint64)
+                        item = np.frombuffer(c["item"], np.uint64).tolist()
                         slack, begin = PLACE + len(item) // 4, c["place"] * PLACE
                         near = own[max(begin - slack, 0) : begin + PLACE + len(item) + slack]
-                        rows.append((text_key, c["item_id"], len(item), fewest_edits(item, near)))
+                        # Each word of the item that is not near costs an edit.
+                        if len(item) - sum(map(set(near).__contains__, item)) <= max_edits * len(item):
+                            rows.append((text_key, c["item_id"], len(item), fewest_edits(item, near)))
                 kinds = {"text_key": pa.int64(), "item_id": pa.int64(), "item_words": pa.int32(), "edits": pa.int32()}
                 columns = zip(*rows, strict=True) if rows else [[]] * 4
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], [*kinds])
@@ -192,9 +230,10 @@ def leaked_texts(docs: DataFrame, items: DataFrame, max_edits: float, walks: int
     texts = docs.join(places.select("text_key").distinct(), "text_key", "left_semi")
     texts = texts.groupBy("text_key").agg(F.any_value("text").alias("text"))
     checked = texts.join(candidates, "text_key").select("text_key", "text", "candidates")
+    allowed = F.when(F.col("item_words") < EXACT, F.lit(0.0)).otherwise(F.lit(max_edits) * F.col("item_words"))
     return (
         checked.mapInArrow(verify, "text_key long, item_id long, item_words int, edits int")
-        .where(F.col("edits") <= F.lit(max_edits) * F.col("item_words"))
+        .where(F.col("edits") <= allowed)
         .groupBy("text_key", "item_id")
         .agg(F.max("item_words").alias("item_words"), F.min("edits").alias("edits"))
     )
@@ -205,16 +244,16 @@ def with_text_key(docs: DataFrame) -> DataFrame:
 
 
 def benchmark_matches(
-    docs: DataFrame, items: DataFrame, max_edits: float = 0.2, walks: int = 3, tables: int = 2
+    docs: DataFrame, items: DataFrame, max_edits: float = 0.2, walks: int = 4, tables: int = 3
 ) -> DataFrame:
     """Benchmark items (``item_id``, ``text``) that occur in documents (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``item_id``, ``item_words`` and ``edits``, the fewest
     words to insert, delete or replace to find the item in the document: at
     most ``max_edits`` of its words.  Letter case and ASCII punctuation count
-    for nothing.  Items under seven words are too short to tell from chance and
-    match nothing, as do null and empty texts; items over 127 words match if
-    one of their pieces does.  A null ``doc_id`` is kept, an item without id is
+    for nothing.  Items under seven words match only unchanged, null and empty
+    texts match nothing, and items over 127 words match if one of their pieces
+    does.  A null ``doc_id`` is kept, an item without id is
     passed over, repeated rows give one result and other columns are not read.
     """
     keyed = with_text_key(docs)
@@ -223,7 +262,7 @@ def benchmark_matches(
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, max_edits: float = 0.2, walks: int = 3, tables: int = 2
+    docs: DataFrame, items: DataFrame, max_edits: float = 0.2, walks: int = 4, tables: int = 3
 ) -> DataFrame:
     """``docs`` without those in which a benchmark item occurs, as in
     :func:`benchmark_matches`; all columns and repeated rows stay."""

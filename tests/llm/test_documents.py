@@ -161,6 +161,27 @@ def test_benchmark_items_with_edits_are_found(spark):
     assert kept == {100 + k for k in range(12)} | {500, 501}
 
 
+def test_benchmark_items_of_every_length_are_found(spark):
+    """Made-up items with as many words replaced as allowed, 200 of each length."""
+    draw = np.random.default_rng(12)
+    some = lambda n: [f"w{k}" for k in draw.integers(10**12, size=n)]
+    bench, docs, sizes = [], [], [1, 3, 6, 7, 9, 10, 14, 15, 16, 31, 32, 63, 64, 127]
+    for size in sizes:
+        for _ in range(200):
+            item = some(size)
+            own = item.copy()
+            for k in draw.choice(size, size // 5 if size > 6 else 0, replace=False):
+                own[k] = "changed"
+            docs.append((len(bench), " ".join([*some(draw.integers(20, 24)), *own, *some(20)])))
+            bench.append((len(bench), " ".join(item)))
+    docs.append((-1, " ".join([*bench[400][1].split()[:5], "changed"])))
+    docs, bench = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(bench, "item_id long, text string")
+    found = [r.doc_id for r in decontaminate.benchmark_matches(docs, bench).where("doc_id = item_id").collect()]
+    shares = dict(zip(sizes, np.bincount(np.array(found) // 200, minlength=len(sizes)) / 200, strict=True))
+    assert min(shares.values()) >= 0.98 and all(shares[n] == 1 for n in sizes if n < 15), shares
+    assert decontaminate.benchmark_matches(docs, bench).where("doc_id < 0").count() == 0
+
+
 def test_edit_distance_matches_brute_force():
     draw = np.random.default_rng(9)
     for _ in range(60):
@@ -171,7 +192,7 @@ def test_edit_distance_matches_brute_force():
             for j, other in enumerate(text, 1):
                 new.append(min(row[j - 1] + (word != other), row[j] + 1, new[-1] + 1))
             row = np.array(new)
-        assert decontaminate.fewest_edits(item.astype(np.uint64), text.astype(np.uint64)) == row.min()
+        assert decontaminate.fewest_edits(item.tolist(), text.tolist()) == row.min()
 
 
 def test_recurring_lines_go_but_for_the_first(spark):
