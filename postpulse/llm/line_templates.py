@@ -2,7 +2,8 @@
 
 Lines are parsed by a tree of fixed depth, as log parsers do: first the number
 of tokens, then the leading tokens, then the rest.  Tokens with digits are
-variable fields.  So that other fields can vary as well, the tokens after the
+variable fields if at least as many words of the line are fixed; other lines
+with digits, such as rows of figures, are compared by their exact text.  So that other fields can vary as well, the tokens after the
 leading ones fall into ``FIELDS`` interleaved sets, and a line also belongs to
 the templates in which one of the sets is a variable.
 """
@@ -22,6 +23,7 @@ from postpulse.llm.keyset import key_filter, may_hold
 from postpulse.llm.storage import saved
 
 DIGIT = re.compile(r"\d")
+LETTER = re.compile(r"[^\W\d_]")
 VARIABLE = "<*>"
 LEADING = 2
 FIELDS = 4
@@ -34,8 +36,12 @@ def templates(line: str) -> list[int]:
     tokens = line.split()
     if not tokens:
         return []
-    if DIGIT.search(line):
+    varied = DIGIT.search(line) is not None
+    if varied:
         tokens = [VARIABLE if DIGIT.search(t) else t for t in tokens]
+    fixed = [LETTER.search(t) is not None for t in tokens] if varied or len(tokens) >= LONG_LINE else []
+    words = sum(fixed)
+    least = max((words + tokens.count(VARIABLE)) / 2, 1)
     key = xxhash.xxh3_64_intdigest
     head = f"{len(tokens)} {' '.join(tokens[:LEADING])}"
     rest = tokens[LEADING:]
@@ -44,7 +50,13 @@ def templates(line: str) -> list[int]:
     else:
         parts = [f"{key(' '.join(rest[k::FIELDS]).encode()):x}" for k in range(FIELDS)]
         found = [key("\n".join([head, *parts]).encode())]
-        found += [key("\n".join([head, *parts[:k], VARIABLE, *parts[k + 1 :]]).encode()) for k in range(FIELDS)]
+        found += [
+            key("\n".join([head, *parts[:k], VARIABLE, *parts[k + 1 :]]).encode())
+            for k in range(FIELDS)
+            if words - sum(fixed[LEADING + k :: FIELDS]) >= least
+        ]
+    if varied and words < least:
+        found = [key(line.encode())]
     return [k - (1 << 64) if k >> 63 else k for k in found]
 
 

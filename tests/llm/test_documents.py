@@ -203,6 +203,14 @@ def test_recurring_lines_go_but_for_the_first(spark):
     assert all(found[i] == (f"own line {'abcdefgh'[i]}\n", 2) for i in range(1, 8))
 
 
+def test_unlike_lines_of_figures_stay(spark):
+    """Made-up lines that differ in all or most of their words."""
+    row = lambda i: f"{i},a{i},b\nhttp://a/{i}\n{i} {i + 1} | {i * 7}\nOslo {i} {i + 2} {i * 3}\n" + " ".join(f"x{i + k} y{i * k} to" for k in range(8))
+    docs = [(i, f"{row(i)}\n2020-01-01\nPage {i} of 90") for i in range(9)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(docs, "doc_id long, text string"), 5)
+    assert {r.doc_id: r.text for r in found.collect()} == {0: docs[0][1]} | {i: row(i) for i in range(1, 9)}
+
+
 def test_licences(spark):
     mit = licences.TEXTS["MIT"].replace("\n", "\n * ")
     texts = [
