@@ -28,10 +28,13 @@ def without_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    groups = simhash_dedup.near_duplicates(docs, shingle_words=3, max_bits=3)
+    """The first document of each group of near-duplicates, or any one if none has an id."""
+    groups = saved(simhash_dedup.near_duplicates(docs, shingle_words=3, max_bits=3), "groups")
     kept = saved(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-ids")
-    return docs.join(kept, "doc_id", "left_semi")
+    nameless = groups.where("component_id is null and fp = lowest_fp").select("fp").distinct()
+    unnamed = docs.where("doc_id is null").withColumn("fp", simhash_dedup.fingerprint("text", shingle_words=3))
+    unnamed = unnamed.join(nameless, "fp", "left_semi").dropDuplicates(["fp"]).select(docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).union(unnamed)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

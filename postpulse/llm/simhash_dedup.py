@@ -106,10 +106,11 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``fp`` and ``component_id``.
+    """One row per document: ``doc_id``, ``fp``, ``component_id`` and ``lowest_fp``.
 
     ``component_id`` is the smallest id reachable over links between
-    fingerprints at most ``max_bits`` bits apart.  Equal fingerprints are
+    fingerprints at most ``max_bits`` bits apart, and ``lowest_fp`` the smallest
+    fingerprint there, which also tells groups without ids apart.  Equal fingerprints are
     handled as one, so copies cost nothing beyond their own row.  Texts that
     are null or have no words share fingerprint zero.  A null id is returned
     but never names a group that has other ids.  Other columns are not read.
@@ -122,10 +123,12 @@ def near_duplicates(
     roots = saved(
         connected_components(links).withColumnRenamed("node", "fp").join(distinct, "fp"), "fingerprint-roots"
     )
-    lowest = saved(roots.groupBy("root").agg(F.min("first").alias("lowest")), "lowest-ids")
-    moved = saved(roots.join(lowest, "root").select("fp", "lowest"), "linked-fingerprints")
+    lowest = saved(roots.groupBy("root").agg(F.min("first").alias("lowest"), F.min("fp").alias("lowest_fp")), "lowest-ids")
+    moved = saved(roots.join(lowest, "root").select("fp", "lowest", "lowest_fp"), "linked-fingerprints")
     named = saved(
-        distinct.join(moved, "fp", "left").select("fp", F.coalesce("lowest", "first").alias("component_id")),
+        distinct.join(moved, "fp", "left").select(
+            "fp", F.coalesce("lowest", "first").alias("component_id"), F.coalesce("lowest_fp", "fp").alias("lowest_fp")
+        ),
         "named-fingerprints",
     )
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    return prints.join(named, "fp").select("doc_id", "fp", "component_id", "lowest_fp")

@@ -211,6 +211,16 @@ def test_unlike_lines_of_figures_stay(spark):
     assert {r.doc_id: r.text for r in found.collect()} == {0: docs[0][1]} | {i: row(i) for i in range(1, 9)}
 
 
+def test_one_of_each_group_also_without_ids(spark):
+    import corpus_pipeline
+
+    one, two, three = (" ".join(words(k, 300)) for k in (21, 22, 23))
+    rows = [(None, one), (None, one), (None, one.upper()), (None, two), (7, two), (8, two), (None, three), (9, "own text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, r.text.lower()) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(found, key=str) == sorted([(None, one), (7, two), (None, three), (9, "own text")], key=str)
+
+
 def test_licences(spark):
     mit = licences.TEXTS["MIT"].replace("\n", "\n * ")
     texts = [
