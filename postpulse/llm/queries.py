@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm import (
+    collocations,
     decontaminate,
     language_id,
     licences,
@@ -21,6 +22,7 @@ from postpulse.llm import (
     packing,
     simhash_dedup,
     substring_dedup,
+    token_alignment,
     vector_links,
     warc,
 )
@@ -33,9 +35,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary, by default the byte-level one, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,3 +121,16 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each page and its length."""
     pages = main_text.with_main_text(table(spark, tables_dir, "pages"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document."""
+    documents = table(spark, tables_dir, "documents")
+    aligned = token_alignment.aligned_texts(documents, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return token_alignment.with_link_counts(aligned.withColumn("groups", digest)).withColumnRenamed("groups", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))

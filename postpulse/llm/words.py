@@ -34,10 +34,15 @@ def _powers(base: int, bits: int) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """``hashes`` of all words; those of text i lie in ``first[i]:first[i + 1]``."""
+    """``hashes`` of all words; those of text i lie in ``first[i]:first[i + 1]``.
+
+    ``begin`` and ``end`` are their places in the bytes of all texts together.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
 
     def owner(self) -> np.ndarray:
         """The text of each word."""
@@ -53,17 +58,23 @@ class Words(NamedTuple):
         return mix(total)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts together, and where each text begins and the last one ends."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    return data, bounds - bounds[0]
+
+
 def words(texts: pa.Array, separators: bytes = ASCII_SPACE) -> Words:
     """Words of each text: the longest runs of bytes other than ``separators``.
 
     A null text has none.
     """
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
+    data, bounds = text_bytes(texts)
     if not len(data):
-        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+        none = np.empty(0, np.int64)
+        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), none, none)
     table = np.ones(256, bool)
     table[list(separators)] = False
     inside = table[data]
@@ -78,7 +89,7 @@ def words(texts: pa.Array, separators: bytes = ASCII_SPACE) -> Words:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(data * _powers(BASE, bits)[: len(data)], out=sums[1:])
     hashes = mix((sums[end] - sums[begin]) * _powers(UNBASE, bits)[begin] + (end - begin).astype(np.uint64))
-    return Words(hashes, np.searchsorted(begin, bounds))
+    return Words(hashes, np.searchsorted(begin, bounds), begin, end)
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
