@@ -20,6 +20,7 @@ from postpulse.llm import (
     line_templates,
     main_text,
     packing,
+    sanitise,
     simhash_dedup,
     substring_dedup,
     token_alignment,
@@ -134,3 +135,15 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations.collocations(table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document, and the words that give it away."""
+    found = sanitise.sanitised(table(spark, tables_dir, "documents"))
+    plain = F.filter("spans", lambda s: ~s["kind"].isin("generalised", "removed"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [
+        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
