@@ -142,8 +142,6 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = sanitise.sanitised(table(spark, tables_dir, "documents"))
     plain = F.filter("spans", lambda s: ~s["kind"].isin("generalised", "removed"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in ("email", "ip", "card", "phone")
-    ]
-    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    count = lambda kind: F.size(F.array_compact(F.transform(kinds, lambda k: F.when(k == kind, k)))).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
