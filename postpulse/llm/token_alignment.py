@@ -13,6 +13,7 @@ word is aligned once, many at a time, and texts are put together from them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -27,10 +28,10 @@ from postpulse.llm.words import slices
 BLANK_MARK = "▁"
 # Places of a word's tallies in one number.
 A_TOKENS, B_TOKENS, GROUPS = 1, 1 << 42, 1 << 84
-PART = 1 << 21
+PART = 1 << 20
 
 
-# A word's groups as text, its links (an 8-byte key each) and its tallies.
+# A word's groups as text, each with a ``;`` at its end, its links (an 8-byte key each) and its tallies.
 Aligned = tuple[bytes, bytes, int]
 
 
@@ -84,6 +85,9 @@ class TokenPair:
         ]
         self.a_sizes = np.array([len(t) for t in self.a_bytes])
         self.b_sizes = np.array([len(t) for t in self.b_bytes])
+        # Each id as it is written within a group and at the end of its half.
+        sides = [(range(len(self.a_bytes)), "|"), (range(len(self.b_bytes)), ";")]
+        self.written = np.array([f"{i}{mark}".encode() for ids, last in sides for i in ids for mark in (",", last)], object)
 
     def align(self, words: list[str]) -> list[Aligned | None]:
         """The alignment of each word after a blank; none where tokens lose bytes."""
@@ -115,19 +119,35 @@ class TokenPair:
             a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_last, b_last = np.searchsorted(a_ends, cuts), np.searchsorted(b_ends, cuts)
-        links = link_keys(np.array(a)[a_last], np.array(b)[b_last]).tobytes()
-        groups, a_from, b_from = [], 0, 0
-        for a_to, b_to in zip((a_last + 1).tolist(), (b_last + 1).tolist(), strict=True):
-            groups.append(f"{','.join(map(str, a[a_from:a_to]))}|{','.join(map(str, b[b_from:b_to]))}")
-            a_from, b_from = a_to, b_to
-        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
-        upto = np.searchsorted(cuts, word_ends, side="right")
-        tallies = (np.append(0, a_last + 1)[upto], np.append(0, b_last + 1)[upto], upto)
-        steps = zip(*(np.diff(t, prepend=0).tolist() for t in tallies), upto.tolist(), strict=True)
-        return [
-            (";".join(groups[g - n : g]).encode(), links[8 * (g - n) : 8 * g], x * A_TOKENS + y * B_TOKENS + n * GROUPS)
-            for x, y, n, g in steps
-        ]
+        a, b = np.array(a), np.array(b)
+        links = link_keys(a[a_last], b[b_last]).tobytes()
+        # The groups as text: their tokens of A, then those of B.
+        a_shown, b_shown = 2 * a, 2 * (b + len(self.a_bytes))
+        a_shown[a_last] += 1
+        b_shown[b_last] += 1
+        place = np.concatenate([2 * np.searchsorted(a_last, np.arange(len(a))), 2 * np.searchsorted(b_last, np.arange(len(b))) + 1])
+        shown = self.written[np.concatenate([a_shown, b_shown])[np.argsort(place, kind="stable")]].tolist()
+
+        upto = np.searchsorted(cuts, np.cumsum([len(w.encode()) + 1 for w in words]), side="right")
+        a_upto, b_upto = np.append(0, a_last + 1)[upto], np.append(0, b_last + 1)[upto]
+        results, tokens_before, groups_before, a_before = [], 0, 0, 0
+        for a_now, tokens, groups in zip(a_upto.tolist(), (a_upto + b_upto).tolist(), upto.tolist(), strict=True):
+            n_a, n_tokens, n_groups = a_now - a_before, tokens - tokens_before, groups - groups_before
+            results.append(
+                (
+                    b"".join(shown[tokens_before:tokens]),
+                    links[8 * groups_before : 8 * groups],
+                    n_a * A_TOKENS + (n_tokens - n_a) * B_TOKENS + n_groups * GROUPS,
+                )
+            )
+            a_before, tokens_before, groups_before = a_now, tokens, groups
+        return results
+
+
+@lru_cache(maxsize=1)
+def aligned_words(byte_level: bytes, pieces: bytes) -> WordCache:
+    """Kept for the next task of the same Python worker, with the words it knows."""
+    return WordCache(TokenPair(byte_level, pieces).align, room=100_000)
 
 
 def aligned_texts(docs: DataFrame, byte_level_file: str, pieces_file: str) -> DataFrame:
@@ -144,7 +164,7 @@ def aligned_texts(docs: DataFrame, byte_level_file: str, pieces_file: str) -> Da
     models = docs.sparkSession.sparkContext.broadcast((byte_level, pieces))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(TokenPair(*models.value).align)
+        cache = aligned_words(*models.value)
         none: Aligned = (b"", b"", 0)
         for batch in batches:
             for part in slices(batch, size=PART):
@@ -156,7 +176,7 @@ def aligned_texts(docs: DataFrame, byte_level_file: str, pieces_file: str) -> Da
                     if None in found or not found:
                         found = [none]
                     own, keys, counts = zip(*found, strict=True)
-                    groups.append(b";".join(own))
+                    groups.append(b"".join(own)[:-1])
                     links.append(b"".join(keys))
                     tallies.append(sum(counts))
                 ends = np.cumsum([0, *(len(k) // 8 for k in links)]).astype(np.int32)

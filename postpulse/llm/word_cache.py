@@ -10,12 +10,18 @@ Result = TypeVar("Result")
 
 # Blanks that touch other white space, or an end of the text, stay within a piece.
 LONE_BLANK = re.compile(r"(?<=\S) (?=\S)")
-OTHER_BLANK = re.compile(r"(?<!\S) | (?!\S)")
+
+
+def evenly_spaced(text: str) -> bool:
+    """Whether all white space is single blanks and line ends between other characters."""
+    line = text.replace("\n", " ")
+    # The blank is the only white space that counts as printable.
+    return line.isprintable() and "  " not in line and line == line.strip()
 
 
 def blank_separated(text: str) -> list[str]:
     """Pieces of a text between single blanks that have other characters on both sides."""
-    return LONE_BLANK.split(text) if OTHER_BLANK.search(text) else text.split(" ")
+    return text.split(" ") if evenly_spaced(text) else LONE_BLANK.split(text)
 
 
 class WordCache(Generic[Result]):
@@ -24,7 +30,7 @@ class WordCache(Generic[Result]):
     ``make`` gets a list of words and returns their results in order.
     """
 
-    def __init__(self, make: Callable[[list[str]], list[Result]], room: int = 200_000, at_once: int = 400):
+    def __init__(self, make: Callable[[list[str]], list[Result]], room: int = 150_000, at_once: int = 400):
         self.make, self.room, self.at_once = make, room, at_once
         self.recent: dict[str, Result] = {}
         self.older: dict[str, Result] = {}

@@ -121,4 +121,4 @@ def test_characters_split_among_tokens_are_cut_by_bytes(files):
     pair = token_alignment.TokenPair(*(open(f, "rb").read() for f in files))
     for text in ("漢字", "​", "a\tb", "x\n y", "\x85.", "🤖 é"):
         groups, _ = groups_by_hand(pair, text)
-        assert pair.align([text])[0][0].decode() == ";".join(groups)
+        assert pair.align([text])[0][0].decode() == "".join(f"{g};" for g in groups)
