@@ -9,8 +9,8 @@ second pass cuts it at the window boundaries.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,18 +20,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.storage import saved
+from postpulse.llm.word_cache import WordCache, blank_separated, evenly_spaced
+from postpulse.llm.words import slices
 
-# Blanks between other white space belong to one token with it.
-BLANK_RUN = re.compile(r"\s \s")
-WORD_START = re.compile(r" (?=\S)")
-KNOWN_WORDS = 400_000
+CLAUSE_ENDS = ".,;:!?"
 
 
-class WordIds(dict):
-    """Token ids, as bytes, of words that follow a blank.
+class WordTokens:
+    """Token ids, as bytes, of texts and of their words.
 
-    A byte-level tokenizer splits before a blank that a word follows, so the
-    ids of a text are those of its words, and each word is encoded once.
+    A byte-level tokenizer splits before a blank or line end that a word
+    follows, and between a word and the marks after it.  So the ids of a text
+    are those of its words, and each word is encoded once, many at a time.
     """
 
     def __init__(self, tokenizer_json: bytes):
@@ -39,20 +39,47 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        # These letters stand for a blank and a line end.
+        self.begins[[i for token, i in vocabulary.items() if token[0] in "\u0120\u010a"]] = True
+        self.marks: dict[str, bytes] = {"": b""}
+        self.known = WordCache(self.words, room=300_000)
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        ids = self[word] = self.encode(" " + word)
-        return ids
-
-    def of(self, text: str) -> bytes:
-        first, *words = WORD_START.split(text) if BLANK_RUN.search(text) else text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
+    def words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that follow a blank, or begin with a line end."""
+        bare = {w: core for w in words if (core := w.rstrip(CLAUSE_ENDS)) and core[-1].isalnum() and len(core[1:].split()) < 2}
+        cores = [c for c in dict.fromkeys(bare.values()) if c[1:] == c[1:].strip() and c != " "]
+        line = "".join(c if c[0] == "\n" else " " + c for c in cores)
+        ids = np.array(self.tokenizer.encode(line, add_special_tokens=False).ids, self.kind)
+        starts = [*(np.flatnonzero(self.begins[ids]) * self.kind.itemsize).tolist(), ids.nbytes]
+        data = ids.tobytes()
+        found = {c: data[a:b] for c, a, b in zip(cores, starts[:-1], starts[1:], strict=True)}
+        return [
+            found[bare[w]] + self.mark(w[len(bare[w]) :]) if bare.get(w) in found else self.encode(w if w[:1] == "\n" else " " + w)
+            for w in words
+        ]
+
+    def mark(self, marks: str) -> bytes:
+        if marks not in self.marks:
+            self.marks[marks] = self.encode(marks)
+        return self.marks[marks]
+
+    def of(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text."""
+        split = [t.replace("\n", " \n").split(" ") if evenly_spaced(t) else blank_separated(t) for t in texts]
+        known = self.known.of(w for _, *words in split for w in words)
+        return [self.encode(first) + b"".join(map(known.__getitem__, words)) for first, *words in split]
+
+
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_json: bytes) -> WordTokens:
+    """Kept for the next task of the same Python worker, with the words it knows."""
+    return WordTokens(tokenizer_json)
 
 
 def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
@@ -60,14 +87,13 @@ def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFram
     model = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordIds(model.value)
+        known = word_tokens(model.value)
         end = np.array([end_id], known.kind).tobytes()
         before, part = 0, TaskContext.get().partitionId()
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                piece = batch.slice(start, 500)
-                ids = [known.of(t.as_py() or "") + end for t in piece.column("text")]
-                sizes = np.array([len(x) for x in ids], np.int64) // np.dtype(known.kind).itemsize
+            for piece in slices(batch):
+                ids = [x + end for x in known.of([t or "" for t in piece.column("text").to_pylist()])]
+                sizes = np.array([len(x) for x in ids], np.int64) // known.kind.itemsize
                 ends = before + np.cumsum(sizes)
                 before = int(ends[-1])
                 yield pa.record_batch(
