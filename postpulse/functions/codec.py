@@ -39,15 +39,19 @@ def decode_payload(value: Column) -> Column:
     other fields survive.
 
     The parser stops after the first value, so the payload is read as the
-    first element of an array whose second one must still be there.
+    first element of an array whose second one must still be there.  That one
+    holds a hash of the payload, which no payload can hold itself.
     """
-    marked = T.StructType([*POST.fields, T.StructField(END_MARK, T.IntegerType())])
-    text = F.concat(F.lit("["), payload_text(value), F.lit(f',{{"{END_MARK}":1}}]'))
-    parsed = F.from_json(text, T.ArrayType(marked), {"allowSingleQuotes": "false"})
+    marked = T.StructType([*POST.fields, T.StructField(END_MARK, T.LongType())])
+    mark = F.xxhash64(value)
+    text = F.concat(F.lit("["), payload_text(value), F.lit(f',{{"{END_MARK}":'), mark.cast("string"), F.lit("}]"))
+    parsed = F.from_json(
+        text, T.ArrayType(marked), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    )
 
     def only_post(found: Column) -> Column:
         post = F.struct(*[F.get(found, F.lit(0))[name].alias(name) for name in POST_FIELDS])
-        whole = (F.size(found) == 2) & F.get(found, F.lit(0)).isNotNull() & (F.get(found, F.lit(1))[END_MARK] == 1)
+        whole = (F.size(found) == 2) & F.get(found, F.lit(0)).isNotNull() & (F.get(found, F.lit(1))[END_MARK] == mark)
         return F.when(whole, post)
 
     # The lambda's variable holds the parsed array, so the text is parsed once.

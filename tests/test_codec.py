@@ -158,6 +158,10 @@ STRICT = [
     ('{"team":"A\tB"}', "bad_json"),
     ('[{"team":"A"}]', "bad_json"),
     ("null", "bad_json"),
+    # Made up to look like what the decoder puts after a payload.
+    ('{"team":"A"},{"__end":1}]', "bad_json"),
+    ('{"team":"A"},{"__end":null}]', "bad_json"),
+    ('{"team":"A","followers":NaN}', "bad_json"),
     ('{"timestamp":"2024-05-01T12:00:00\\n","team":"A"}', "bad_time"),
     ('{"likes":"12k","comments":3,"team":"A"}', "bad_time"),
 ]
