@@ -59,6 +59,7 @@ def stream_decode_posts(
     max_files_per_trigger: int | None = None,
     input_dir: str | None = None,
     kafka_options: dict[str, str] | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Ingest the topic; return the posts table (rejects are quarantined
     under ``<out>/quarantine``)."""
@@ -67,5 +68,5 @@ def stream_decode_posts(
     posts = BatchLedger(spark, f"{target}/posts", DECODED_POST)
     quarantine = BatchLedger(spark, f"{target}/quarantine", QUARANTINED)
     messages = message_stream(spark, tables_dir, input_dir, max_files_per_trigger, kafka_options)
-    run_ingest(messages, posts, quarantine, f"{target}/checkpoint")
+    run_ingest(messages, posts, quarantine, f"{target}/checkpoint", trigger)
     return posts.read()

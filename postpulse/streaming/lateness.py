@@ -45,6 +45,7 @@ def stream_late_post_profile(
     max_files_per_trigger: int | None = None,
     input_dir: str | None = None,
     kafka_options: dict[str, str] | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Run the streaming late-post profile and serve the latest counts."""
     configure_streaming(spark)
@@ -58,5 +59,6 @@ def stream_late_post_profile(
             lambda batch, bid: sink_stateful_batch(changes, batch, bid)
         ),
         f"{target}/checkpoint",
+        trigger,
     )
     return latest_profiles(changes)

@@ -2,6 +2,8 @@
 replayed batch ids give the batch result."""
 
 import datetime as dt
+import threading
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -259,3 +261,47 @@ def test_update_job_consolidates_as_it_runs(spark, small_tables, topic_parts, sc
     consolidated = engagement.snapshot_ledger(spark, f"{scratch}/consolidated")
     assert consolidated.latest_batch_id() == 3
     same(served, jobs.windowed_engagement(spark, small_tables))
+
+
+def test_archive_files_added_between_batches_count_in_the_next_comparison(spark, small_tables, scratch, tmp_path):
+    messages = split(message_rows(small_tables), 3)
+    archived = split(pq.read_table(f"{small_tables}/archived_posts.parquet").to_pylist(), 3)
+    topic, archive = str(tmp_path / "topic"), str(tmp_path / "archive")
+    for i, (some, rows) in enumerate(zip(messages, archived)):
+        # The archive runs behind: the first comparison finds part of it only.
+        write_part(topic, "post_messages", some, i)
+        write_part(archive, "archived_posts", rows, i)
+        comparisons, _ = reconcile.refresh_after_snapshots(spark, small_tables, scratch, input_dir=topic, archive_dir=archive)
+    assert comparisons.latest_batch_id() == 2
+    same(comparisons.read_latest(), jobs.window_comparison(spark, small_tables))
+    # More of the archive alone changes the comparison too.
+    write_part(archive, "archived_posts", archived[0], 3)
+    comparisons, _ = reconcile.refresh_after_snapshots(spark, small_tables, scratch, input_dir=topic, archive_dir=archive)
+    changed = comparisons.read_latest().subtract(comparisons.read_batch(2))
+    assert comparisons.latest_batch_id() == 3 and changed.count() > 0
+
+
+def test_aligned_refresh_equals_aligned_comparison(spark, small_tables, scratch):
+    comparisons, _ = reconcile.refresh_after_snapshots(spark, small_tables, scratch, mode="aligned")
+    same(comparisons.read_latest(), jobs.window_comparison(spark, small_tables, mode="aligned"))
+
+
+def test_job_that_keeps_running_is_stopped_and_restarted(spark, small_tables, scratch, tmp_path):
+    parts = split(message_rows(small_tables), 2)
+    topic = write_parts(str(tmp_path / "topic"), "post_messages", parts[:1])
+    args = {"out": scratch, "input_dir": topic}
+    job = threading.Thread(
+        target=engagement.stream_windowed_engagement_update, args=(spark, small_tables), kwargs={**args, "trigger": {"processingTime": "1 second"}}
+    )
+    job.start()
+    changes = engagement.snapshot_ledger(spark, f"{scratch}/changes")
+    deadline = time.monotonic() + 60
+    while changes.latest_batch_id() is None and time.monotonic() < deadline:
+        time.sleep(0.5)
+    assert job.is_alive() and changes.latest_batch_id() == 0
+    for query in spark.streams.active:
+        query.stop()
+    job.join(60)
+    assert not job.is_alive()
+    write_part(topic, "post_messages", parts[1], 1)
+    same(engagement.stream_windowed_engagement_update(spark, small_tables, **args), jobs.windowed_engagement(spark, small_tables))
