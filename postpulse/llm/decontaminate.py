@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.keyset import key_filter, may_hold
-from postpulse.llm.storage import saved
+from postpulse.llm.storage import saved, tidy
 from postpulse.llm.words import ASCII_MARKS, BASE, Words, mix, slices, words
 
 # Window lengths; an item uses the longest one that fits into it about twice.
@@ -179,6 +179,7 @@ def leaked_texts(docs: DataFrame, items: DataFrame, max_edits: float, walks: int
     keys = saved(piece_keys(pieces, chosen, max_edits).distinct(), "benchmark-keys")
     members = key_filter(keys.select("key").distinct(), "key")
 
+    @tidy
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -202,6 +203,7 @@ def leaked_texts(docs: DataFrame, items: DataFrame, max_edits: float, walks: int
                         }
                     )
 
+    @tidy
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.llm.storage import release_memory
 from postpulse.llm.words import slices
 
 UNKNOWN = "und"
@@ -165,6 +166,7 @@ def language_of(model: LanguageModel, text: Column | str, spark) -> Column:
                 found = n > 0 and len(known.languages) > 0
                 names.append(known.languages[int(cost[i].argmin())] if found else UNKNOWN)
                 scores.append(1 - order[i, 0] / order[i, 1] if found and order.shape[1] > 1 else float(found))
+        release_memory()
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return predict(text)

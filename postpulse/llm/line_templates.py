@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.keyset import key_filter, may_hold
-from postpulse.llm.storage import saved
+from postpulse.llm.storage import saved, tidy
 
 DIGIT = re.compile(r"\d")
 LETTER = re.compile(r"[^\W\d_]")
@@ -63,6 +63,7 @@ def templates(line: str) -> list[int]:
 def recurring_templates(docs: DataFrame, min_documents: int) -> DataFrame:
     """Templates in ``min_documents`` rows or more: ``template`` and the smallest ``first`` id."""
 
+    @tidy
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [
@@ -97,6 +98,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 5) -> DataFrame:
     recurring = saved(recurring_templates(keyed, min_documents), "recurring-templates")
     members = key_filter(recurring, "template")
 
+    @tidy
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, lines, keys = [], [], []

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.storage import saved
+from postpulse.llm.storage import saved, tidy
 from postpulse.llm.word_cache import WordCache, blank_separated, evenly_spaced
 from postpulse.llm.words import slices
 
@@ -82,12 +82,13 @@ def word_tokens(tokenizer_json: bytes) -> WordTokens:
     return WordTokens(tokenizer_json)
 
 
-def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
+def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int = 0, keep_words: bool = True) -> DataFrame:
     """Token ids of each text and the tokens before it in its partition."""
     model = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
 
+    @tidy
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_tokens(model.value)
+        known = word_tokens(model.value) if keep_words else WordTokens(model.value)
         end = np.array([end_id], known.kind).tobytes()
         before, part = 0, TaskContext.get().partitionId()
         for batch in batches:
@@ -111,7 +112,9 @@ def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFram
     )
 
 
-def pack(docs: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int = 0) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int = 0, keep_words: bool = True
+) -> DataFrame:
     """Pieces of documents in sequences of ``length`` tokens.
 
     Columns: ``doc_id``, ``start`` (the document's tokens before the piece),
@@ -120,8 +123,12 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int =
     text ends with ``end_id``; a null or empty one is that token alone.
     Repeated rows are packed as often as they occur, null ids are kept, other
     columns are not read, and no documents give no pieces.
+
+    With ``keep_words`` a Python worker keeps the words it has encoded, up to
+    about 100 MB, for its next task.  That saves time, but not in a job whose
+    other steps need the memory.
     """
-    streams = saved(tokenised(docs, tokenizer_file, end_id), "tokens")
+    streams = saved(tokenised(docs, tokenizer_file, end_id, keep_words), "tokens")
     totals = streams.groupBy("part").agg(F.sum("tokens").alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition of the first pass.
@@ -130,6 +137,7 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int =
         "doc_id", "ids", "tokens", (F.col("base") + F.col("before")).alias("place")
     )
 
+    @tidy
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for from_row in range(0, batch.num_rows, 500):

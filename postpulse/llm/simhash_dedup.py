@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.components import connected_components
 from postpulse.llm.groups import pair_blocks, stars, whole_groups
-from postpulse.llm.storage import saved
+from postpulse.llm.storage import release_memory, saved, tidy
 
 SHINGLE_SEED = 42
 LINK_LIMIT = 1 << 20
@@ -56,7 +56,9 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def prints(texts: pa.Array) -> pa.Array:
-        return pa.array([majority_bits(shingle_hashes(t.as_py() or "", shingle_words)) for t in texts], pa.int64())
+        found = pa.array([majority_bits(shingle_hashes(t.as_py() or "", shingle_words)) for t in texts], pa.int64())
+        release_memory()
+        return found
 
     return prints(text)
 
@@ -79,6 +81,7 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     )
     keys = ["mask", "bucket", "low", "high"]
 
+    @tidy
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, first in whole_groups(batches, keys):
             values = table.column("fp").to_numpy()

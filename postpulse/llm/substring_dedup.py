@@ -1,11 +1,10 @@
-"""Remove passages that an earlier document already has: seed and extend.
+"""Remove passages that an earlier document already has.
 
 Every window of ``length`` words has an anchor, the smallest hash among its
 short word sequences (winnowing), so equal windows have equal anchors and
-neighbouring ones mostly share theirs.  Documents meet on anchors that occur in
-two of them.  From such an anchor a match is extended both ways as far as the
-windows that hold the anchor agree; windows that follow one another join up to
-maximal repeats of at least ``length`` words.
+neighbouring ones mostly share theirs.  Only windows whose anchor occurs in two
+documents are compared, by their hashes.  Repeated windows that follow one
+another join up to maximal repeats of at least ``length`` words.
 """
 
 from __future__ import annotations

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,11 +25,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@cache
-def _powers(base: int, bits: int) -> np.ndarray:
-    steps = np.full(1 << bits, base, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps)
+_known_powers: dict[int, np.ndarray] = {}
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base`` or more, kept for the next call."""
+    known = _known_powers.get(base)
+    if known is None or len(known) < count:
+        steps = np.full(max(1 << 20, count + count // 8), base, np.uint64)
+        steps[0] = 1
+        known = _known_powers[base] = np.cumprod(steps)
+    return known
 
 
 class Words(NamedTuple):
@@ -85,10 +90,9 @@ def words(texts: pa.Array, separators: bytes = ASCII_SPACE) -> Words:
     begins[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    bits = max(20, len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(data * _powers(BASE, bits)[: len(data)], out=sums[1:])
-    hashes = mix((sums[end] - sums[begin]) * _powers(UNBASE, bits)[begin] + (end - begin).astype(np.uint64))
+    np.cumsum(data * _powers(BASE, len(data))[: len(data)], out=sums[1:])
+    hashes = mix((sums[end] - sums[begin]) * _powers(UNBASE, len(data))[begin] + (end - begin).astype(np.uint64))
     return Words(hashes, np.searchsorted(begin, bounds), begin, end)
 
 
