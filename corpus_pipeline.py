@@ -71,7 +71,7 @@ def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     A null text is packed as an empty one, repeated rows each time, and null
     ids stay; columns besides ``doc_id`` and ``text`` are not read.
     """
-    return queries.with_ids_checksum(packing.pack(docs, queries.tokenizer_file()))
+    return queries.with_ids_checksum(packing.pack(docs, queries.tokenizer_file(), keep_words=False))
 
 
 STAGES = [
