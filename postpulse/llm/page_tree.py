@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 
-# Elements whose content is no text of the page.
-SKIPPED = "script|style|title|textarea|noscript|template|iframe|svg|select|object|math|canvas|audio|video"
-ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
+# Elements whose content is no text of the page; "annotation" repeats a formula in another notation.
+SKIPPED = "script|style|title|textarea|noscript|template|iframe|svg|select|object|annotation|canvas|audio|video"
+# Quotes count only after "=".  As in browsers, an unfinished quote or tag runs to the end
+# of the page, so each character is read once.
+ATTRIBUTES = r"""(?:[^>"'=]|=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))?|["'])*+"""
+END = r"(?:>|\Z)"
 TOKEN = re.compile(
-    rf"<!--.*?(?:--!?>|\Z)|<(?P<raw>{SKIPPED})\b{ATTRIBUTES}>(?:(?<=/>)|.*?(?:</(?P=raw)\b[^>]*>|\Z))"
-    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<own>{ATTRIBUTES})>|<[a-z/][^>]*>|<[!?][^>]*>",
+    rf"<!--.*?(?:--!?>|\Z)|<(?P<raw>{SKIPPED})\b{ATTRIBUTES}{END}(?:(?<=/>)|.*?(?:</(?P=raw)\b[^>]*{END}|\Z))"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<own>{ATTRIBUTES}){END}|<[/!?][^>]*{END}",
     re.I | re.S,
 )
 MARKS = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -91,6 +95,7 @@ def page_tree(page: str) -> Tree:
     """
     parent, roles, kinds, texts, linked = [-1], [0], [-1], [None], [0]
     open_tags: list[tuple[str, int]] = [("", 0)]
+    count_open: Counter[str] = Counter()
     run: list[str] = []
     in_link = link_from = 0
 
@@ -121,15 +126,16 @@ def page_tree(page: str) -> Tree:
             continue
         end_run()
         if token["end"]:
-            for k in range(len(open_tags) - 1, 0, -1):
-                if open_tags[k][0] == tag:
-                    del open_tags[k:]
+            while count_open[tag]:
+                ended_tag = open_tags.pop()[0]
+                count_open[ended_tag] -= 1
+                if ended_tag == tag:
                     break
             continue
         in_link = 0
         ended = ENDED_BY.get(tag, ())
         while open_tags[-1][0] == "p" or open_tags[-1][0] in ended:
-            open_tags.pop()
+            count_open[open_tags.pop()[0]] -= 1
         parent.append(open_tags[-1][1])
         roles.append(role_bits(tag, token["own"]))
         kinds.append(next((k for k, tags in enumerate(KINDS) if tag in tags), -1))
@@ -137,6 +143,7 @@ def page_tree(page: str) -> Tree:
         linked.append(0)
         if tag not in EMPTY and not token["own"].endswith("/"):
             open_tags.append((tag, len(parent) - 1))
+            count_open[tag] += 1
     run.append(page[at:])
     end_run()
     return described(np.array(parent), np.array(roles), np.array(kinds), texts, np.array(linked, float))

@@ -1,6 +1,7 @@
 """Web archives, main text and near-duplicate vectors on small made-up rows."""
 
 import hashlib
+import time
 import zlib
 
 import numpy as np
@@ -62,6 +63,27 @@ which is long.</p></div></div></div><div class="sidebar"><h4>Popular</h4><p>Ten
 ends, says our expert.</p></div><form>Name <input></form><div class="footer">(c) 2020</div></body></html>"""
 
 
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ("<p>So <math><mi>a</mi><mo>=</mo><mi>b</mi><annotation>a = b</annotation></math> holds</p>", ["So a=b holds"]),
+        ("<p class=it's>one</p><p title='a>b'>it's two</p>", ["one", "it's two"]),
+        ('<p>one</p><p title="never closed>two</p>', ["one"]),
+        ("<p>one</p></section></p>two<p", ["one", "two"]),
+    ],
+)
+def test_formulas_and_unfinished_tags(page, texts):
+    assert [t for t in page_tree(page).texts if t] == texts
+
+
+@pytest.mark.parametrize("piece", ["<p", '<div class="a ', "<a href=x ", "<script></script", "<div id='", "</", "<!-", "<div></p>"])
+def test_broken_pages_take_linear_time(piece):
+    """A megabyte of made-up broken markup; with repeated scans to its end it would take hours."""
+    began = time.monotonic()
+    page_tree(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - began < 30
+
+
 def test_main_text(spark):
     rows = [(PAGE, 1), (None, 2), ("", 3), ("<nav><a href='/'>Home</a></nav>", 4)]
     found = main_text.with_main_text(spark.createDataFrame(rows, "html string, text int")).select("text").collect()
