@@ -56,6 +56,41 @@ def window_aggregates(
     )
 
 
+def window_sums(posts: DataFrame, duration: int | str = 15) -> DataFrame:
+    """Per team and window ``start``, sums that can be added to those of other posts.
+
+    The sums of several sets of posts add up to the sums of all of them; see
+    :func:`summed_windows`.  Rows count as in :func:`window_aggregates`.
+    """
+    return (
+        posts.where(F.col("event_time").isNotNull())
+        .groupBy("team", tumbling(F.col("event_time"), duration).start.alias("start"))
+        .agg(
+            F.sum(post_interactions(F.col("likes"), F.col("comments"))).alias("interactions"),
+            F.sum(F.col("followers").cast("double")).alias("followers"),
+            F.count("followers").alias("counted"),
+        )
+    )
+
+
+def added_sums(sums: DataFrame) -> DataFrame:
+    """One row per team and window from several sets of :func:`window_sums`."""
+    return sums.groupBy("team", "start").agg(*[F.sum(c).alias(c) for c in ("interactions", "followers", "counted")])
+
+
+def summed_windows(sums: DataFrame, duration: int = 15) -> DataFrame:
+    """Window results from one row of :func:`window_sums` per team and window."""
+    end = F.col("start") + F.expr(f"INTERVAL {duration} SECONDS")
+    return as_results(
+        sums.select(
+            "team",
+            F.struct("start", end.alias("end")).alias("window"),
+            "interactions",
+            F.try_divide("followers", "counted").alias("average_followers"),
+        )
+    )
+
+
 def as_results(aggregates: DataFrame, key: str = "team") -> DataFrame:
     """Window aggregates as published results: bounds as UTC text and the
     stream rate."""

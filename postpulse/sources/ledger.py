@@ -102,7 +102,7 @@ class BatchLedger:
         self,
         rows: DataFrame,
         batch_id: int | None = None,
-        replace: tuple[str, str] | None = None,
+        replace: tuple[str, str | Sequence[str]] | None = None,
         writer: str | None = None,
     ) -> bool:
         """Append ``rows``; False if ``writer`` has written its ``batch_id`` before.
@@ -110,7 +110,7 @@ class BatchLedger:
         Without a ``batch_id`` the rows are a new batch.  The only writer of a
         ledger needs no name, and its batch ids number the batches.
         ``replace=(column, value)`` makes this batch supersede every earlier
-        row whose ``column`` equals ``value``.
+        row whose ``column`` equals ``value``, or one of several values.
         """
         if replace and replace[0] not in self.replaceable:
             raise ValueError(f"column {replace[0]!r} is not replaceable in this ledger")
@@ -132,12 +132,14 @@ class BatchLedger:
             .partitionBy(*self.partition_by, "batch_id", "attempt")
             .parquet(self.data_path)
         )
-        column, value = replace if replace else (None, None)
+        column, values = replace if replace else (None, None)
+        values = [values] if values is None or isinstance(values, str) else values
         record = self.spark.createDataFrame(
-            [(batch_id, attempt, column, value, key)],
+            [(batch_id, attempt, column, value, key) for value in values],
             "batch_id long, attempt string, replaced_column string, replaced_value string, write_key string",
         ).withColumn("committed_at", F.current_timestamp())
-        record.write.mode("append").parquet(self.commits_path)
+        # In one file, so that the commit is seen as a whole or not at all.
+        record.coalesce(1).write.mode("append").parquet(self.commits_path)
         return True
 
     def _stored(self) -> DataFrame:
@@ -149,7 +151,7 @@ class BatchLedger:
 
     def _winning_attempts(self) -> DataFrame:
         # One committed attempt per write: a retry that raced an earlier
-        # successful attempt is ignored.  The log has one row per batch.
+        # successful attempt is ignored.  The log has few rows per batch.
         first = F.min_by(F.struct("batch_id", "attempt"), "committed_at")
         return self.commits().groupBy("write_key").agg(first.alias("first")).select("first.*")
 
