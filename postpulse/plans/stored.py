@@ -29,8 +29,9 @@ def compare_stored(results: BatchLedger, archive: PostArchive, accounts: DataFra
 
 def archived_in_range(archive: PostArchive, team: str, start: str, end: str) -> DataFrame:
     """One team's archived posts in an inclusive whole-second range; only that
-    team's folders of those days are opened."""
-    return batch.posts_in_range(with_event_time(archive.read(team)), team, start, end).select(*POST_FIELDS, "event_time")
+    team's folders of those days are opened, and of their files the row groups of that time."""
+    posts = with_event_time(archive.read(team, between=(start, end)))
+    return batch.posts_in_range(posts, team, start, end).select(*POST_FIELDS, "event_time")
 
 
 def repair_outage(results: BatchLedger, repaired: BatchLedger, archive: PostArchive, begin: str, end: str) -> DataFrame:

@@ -53,7 +53,9 @@ class BatchLedger:
     ``schema`` is the row schema (without the bookkeeping columns);
     ``partition_by`` lists row columns used as directory partitions, ahead of
     the batch id, so scans can prune on them; ``replaceable`` lists the
-    columns whose values a batch may replace.
+    columns whose values a batch may replace.  Rows of a file are in order of
+    ``sorted_by``, so that a range of its values lies in few row groups, of
+    about ``row_group_bytes`` each.
     """
 
     def __init__(
@@ -63,12 +65,16 @@ class BatchLedger:
         schema: T.StructType,
         partition_by: Sequence[str] = (),
         replaceable: Sequence[str] = (),
+        sorted_by: str | None = None,
+        row_group_bytes: int = 16 << 20,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self.replaceable = tuple(replaceable)
+        self.sorted_by = sorted_by
+        self.row_group_bytes = row_group_bytes
 
     @property
     def data_path(self) -> str:
@@ -127,11 +133,17 @@ class BatchLedger:
             # Each partition's rows meet in few tasks, large partitions in several, so
             # the number of files follows the data and not the number of tasks.
             tagged = tagged.hint("rebalance", *self.partition_by)
-        (
-            tagged.write.mode("append")
-            .partitionBy(*self.partition_by, "batch_id", "attempt")
-            .parquet(self.data_path)
-        )
+        folders = [*self.partition_by, "batch_id", "attempt"]
+        files = tagged.write.mode("append").partitionBy(*folders)
+        if self.sorted_by:
+            # The folders come first, as the writer would else sort by them anew.
+            files = (
+                tagged.sortWithinPartitions(*folders, self.sorted_by)
+                .write.mode("append")
+                .partitionBy(*folders)
+                .option("parquet.block.size", str(self.row_group_bytes))
+            )
+        files.parquet(self.data_path)
         column, values = replace if replace else (None, None)
         values = [values] if values is None or isinstance(values, str) else values
         record = self.spark.createDataFrame(
