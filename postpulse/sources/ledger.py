@@ -192,6 +192,25 @@ class BatchLedger:
         keep = [f.name for f in self.schema.fields] + (["batch_id"] if with_batch_id else [])
         return rows.select(*keep)
 
+    def finished_writes(self, at_once: int) -> DataFrame:
+        """The commit log as a stream, of ``at_once`` writes per micro-batch at most.
+
+        A write appears in the log only once its files are whole, so a reader that
+        follows the log and asks :meth:`rows_of` never sees a half-written one.
+        """
+        log = self.spark.readStream.schema(COMMIT).option("maxFilesPerTrigger", str(at_once))
+        return log.parquet(self.commits_path)
+
+    def rows_of(self, commits: DataFrame) -> DataFrame:
+        """Rows of the writes in a few rows of the commit log, from their folders only.
+
+        A write that was committed by two attempts counts with the first.
+        """
+        writes = commits.join(self._winning_attempts(), ["batch_id", "attempt"], "left_semi")
+        found = writes.select("batch_id", "attempt").distinct().collect()
+        inside = F.col("batch_id").isin([r.batch_id for r in found]) & F.col("attempt").isin([r.attempt for r in found])
+        return self._stored().where(inside).select(*[f.name for f in self.schema.fields])
+
     def read_batch(self, batch_id: int) -> DataFrame:
         """The committed rows of one batch."""
         # The log filtered to one batch id holds one row per committed

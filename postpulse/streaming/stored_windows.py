@@ -55,6 +55,13 @@ def fold_days(ledger: BatchLedger, batch_id: int | None = None) -> list[str]:
     return sorted(days)
 
 
+def add_batch(ledger: BatchLedger, sums: DataFrame, batch_id: int, fold_every: int) -> None:
+    """Add a micro-batch's sums, once however often it runs, and fold when it is time."""
+    ledger.write(with_day(sums), batch_id, writer="stream")
+    if (batch_id + 1) % fold_every == 0:
+        fold_days(ledger, batch_id)
+
+
 def stream_windowed_engagement_stored(
     spark: SparkSession,
     tables_dir: str,
@@ -73,12 +80,7 @@ def stream_windowed_engagement_stored(
     configure_streaming(spark)
     target = out or run_dir(spark, "stream-engagement-stored")
     ledger = sums_ledger(spark, f"{target}/sums")
-
-    def add(posts: DataFrame, batch_id: int) -> None:
-        ledger.write(with_day(window_sums(posts)), batch_id, writer="stream")
-        if (batch_id + 1) % fold_every == 0:
-            fold_days(ledger, batch_id)
-
     posts = message_posts(spark, tables_dir, input_dir, max_files_per_trigger, kafka_options)
+    add = lambda batch, batch_id: add_batch(ledger, window_sums(batch), batch_id, fold_every)
     run_to_end(posts.writeStream.foreachBatch(add), f"{target}/checkpoint", trigger)
     return summed_windows(added_sums(ledger.read()))
