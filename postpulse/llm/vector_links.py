@@ -3,9 +3,12 @@
 Vectors are scaled to length one and kept in inverted lists, one for each
 coarse centre.  A vector's residual from its centre is coded by subspace.  Each
 vector searches its own list and those of other centres that a near-duplicate
-of it may be closest to.  Tables of products with the code words give the
-cosines with all codes of a list; what they can't rule out gets its exact
-cosine.
+of it may be closest to.  The vectors that the codes of a list stand for give
+approximate cosines; what these can't rule out gets its exact cosine.
+
+The vectors are dealt into a few large parts, and a task searches all lists of
+two parts.  So a vector is sent once for each part, however many lists it
+searches.
 """
 
 from __future__ import annotations
@@ -30,7 +33,8 @@ CODE_WORDS = 256
 LIST_SIZE = 1000
 MOST_LISTS = 4096
 LEAST_SAMPLE = 16_384
-BLOCK = 4096
+# Vectors are dealt into so many parts, or more if a part would pass the most vectors.
+PARTS, MOST_IN_PART = 5, 1 << 17
 # Cosines at a time in a search, and exact ones among them.
 AT_ONCE, EXACT_AT_ONCE = 1 << 20, 1 << 15
 # Bounds the error of single precision in cosines with codes.
@@ -93,7 +97,8 @@ def learn_index(distinct: DataFrame) -> Broadcast:
     """
     count = distinct.count()
     lists = min(max(count // LIST_SIZE, 1), MOST_LISTS)
-    rows = distinct.select("unit").orderBy(F.xxhash64("node")).limit(max(LEAST_SAMPLE, 16 * lists)).toArrow()
+    rows = distinct.orderBy(F.xxhash64("node")).limit(max(LEAST_SAMPLE, 16 * lists)).select(unit_vector("vector").alias("unit"))
+    rows = rows.toArrow()
     sizes = rows.column("unit").combine_chunks().value_lengths().to_numpy()
     found = {}
     for size in np.unique(sizes):
@@ -106,17 +111,22 @@ def matrix(column: pa.Array, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
 
 
+def bytes_of(column: pa.ChunkedArray, rows: int) -> np.ndarray:
+    """Binary values of one length as rows of bytes."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(rows, -1)
+
+
 def coded(distinct: DataFrame, index: Broadcast, radius: float, reach: float) -> DataFrame:
-    """``distinct`` with each vector's ``home`` list, the lists it is ``sought`` in, its
-    ``code`` and the ``error`` of that code.  Vectors of a length that the index
-    has not seen share one list."""
+    """``distinct`` with each vector's ``home`` list, the lists it is ``sought`` in (a bit
+    for each list), its ``code`` and the ``error`` of that code.  Vectors of a
+    length that the index has not seen share one list."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch.column("unit").value_lengths().to_numpy()
+            sizes = batch.column("vector").value_lengths().to_numpy()
             for size in np.unique(sizes):
                 own = batch.filter(pa.array(sizes == size))
-                points = matrix(own.column("unit"), size)
+                points = matrix(scaled(own.column("vector")), size)
                 centres, parts, words = index.value.get(int(size)) or build_index(np.zeros((1, size)), 1)
                 home = nearest(points, centres)
                 rest = points - centres[home]
@@ -125,66 +135,61 @@ def coded(distinct: DataFrame, index: Broadcast, radius: float, reach: float) ->
                     rest[:, part] -= word[codes[:, k]]
                 search = lists_to_search(points, centres, radius, reach)
                 search[np.arange(len(home)), home] = True
-                row, sought = np.nonzero(search)
-                ends = np.searchsorted(row, np.arange(len(home) + 1)).astype(np.int32)
                 yield pa.record_batch(
                     {
-                        **{c: own.column(c) for c in ("node", "copies", "unit")},
+                        **{c: own.column(c) for c in ("node", "copies", "vector")},
                         "size": np.full(len(home), size, np.int32),
                         "home": home.astype(np.int32),
-                        "sought": pa.ListArray.from_arrays(pa.array(ends), pa.array(sought.astype(np.int32))),
+                        "sought": pa.array([bits.tobytes() for bits in np.packbits(search, axis=1)], pa.binary()),
                         "code": pa.array([c.tobytes() for c in codes], pa.binary()),
                         "error": np.linalg.norm(rest, axis=1),
                     }
                 )
 
-    return distinct.select("node", "copies", "unit").mapInArrow(
-        code,
-        "node long, copies long, unit array<double>, size int, home int, sought array<int>, code binary, error double",
+    kind = distinct.schema["vector"].dataType.simpleString()
+    return distinct.select("node", "copies", "vector").mapInArrow(
+        code, f"node long, copies long, vector {kind}, size int, home int, sought binary, code binary, error double"
     )
 
 
 def search_block(rows: pa.Table, index: Index | None, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows of a block whose cosine is ``least`` or more, each pair of vectors
-    in one block of one list only."""
-    size, this = rows.column("size")[0].as_py(), rows.column("list")[0].as_py()
-    points = matrix(rows.column("unit").combine_chunks(), size)
+    in one block and once."""
+    size = rows.column("size")[0].as_py()
+    points = matrix(scaled(rows.column("vector").combine_chunks()), size)
     home, part, error = (rows.column(c).to_numpy() for c in ("home", "part", "error"))
-    split = rows.column("low")[0].as_py() != rows.column("high")[0].as_py()
-    members = np.flatnonzero(home == this)
-    if not len(members):
-        return
-    centres, parts, words = index or build_index(np.zeros((1, size)), 1)
-    codes = np.frombuffer(b"".join(rows.column("code").to_pylist()), np.uint8).reshape(-1, len(parts))[members]
-    # Lists that a member is sought in: there it meets the vectors at home there.
-    sought = np.zeros((len(members), len(centres)), bool)
-    lists = rows.column("sought").combine_chunks().take(pa.array(members))
-    sought[np.repeat(np.arange(len(members)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()] = True
-    step = max(1, AT_ONCE // len(members))
-    short = points.astype(np.float32)
-    tables = [w.astype(np.float32) for w in words]
-    for begin in range(0, len(points), step):
-        some = slice(begin, begin + step)
-        near = error[members, None].astype(np.float32) + short[some] @ centres[this].astype(np.float32)
-        for k, own in enumerate(parts):
-            near += (tables[k] @ short[some, own].T)[codes[:, k]]
-        right, left = np.nonzero(near >= least - ROUNDING)
-        left += begin
-        # Two members meet twice here; others may meet in the list that is home to the first.
-        once = np.where(home[left] == this, left < members[right], (this < home[left]) | ~sought[right, home[left]])
-        if split:
-            once &= part[left] != part[members[right]]
-        left, right = left[once], members[right[once]]
-        for i in range(0, len(left), EXACT_AT_ONCE):
-            a, b = left[i : i + EXACT_AT_ONCE], right[i : i + EXACT_AT_ONCE]
-            linked = np.einsum("ij,ij->i", points[a], points[b]) >= least
-            yield a[linked], b[linked]
+    low, high = (rows.column(c)[0].as_py() for c in ("low", "high"))
+    centres, _, words = index or build_index(np.zeros((1, size)), 1)
+    codes = bytes_of(rows.column("code"), len(home))
+    sought = np.ascontiguousarray(bytes_of(rows.column("sought"), len(home)).T)
+    seeks = lambda row, searched: sought[searched >> 3, row] & (128 >> (searched & 7)) != 0
+    short, error = points.astype(np.float32), error.astype(np.float32)
+    everyone = np.arange(len(home))
+    for this in np.unique(home):
+        seekers, at_home = everyone[seeks(everyone, this)], np.flatnonzero(home == this)
+        # Vectors of one part meet in the block of that part alone.
+        for mine, other in {(low, high), (high, low)}:
+            members, visitors = at_home[part[at_home] == other], seekers[part[seekers] == mine]
+            stand_for = centres[this] + np.concatenate([w[codes[members, k]] for k, w in enumerate(words)], axis=1)
+            stand_for, enough = stand_for.astype(np.float32).T, np.float32(least - ROUNDING) - error[members]
+            step = max(1, AT_ONCE // max(1, len(members)))
+            for begin in range(0, len(visitors) if len(members) else 0, step):
+                some = visitors[begin : begin + step]
+                left, right = np.nonzero(short[some] @ stand_for >= enough)
+                left, right = some[left], members[right]
+                # Two of one list meet twice here; others may meet in the list that is home to the first.
+                once = np.where(home[left] == this, left < right, (this < home[left]) | ~seeks(right, home[left]))
+                left, right = left[once], right[once]
+                for i in range(0, len(left), EXACT_AT_ONCE):
+                    a, b = left[i : i + EXACT_AT_ONCE], right[i : i + EXACT_AT_ONCE]
+                    linked = np.einsum("ij,ij->i", points[a], points[b]) >= least
+                    yield a[linked], b[linked]
 
 
 def links_between(rows: DataFrame, index: Broadcast, least: float) -> DataFrame:
     """Links of ``coded`` vectors: rows with ``links`` count what ``a`` is linked to,
     rows with ``b`` join all that is linked within a block."""
-    keys = ["size", "list", "low", "high"]
+    keys = ["size", "low", "high"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, first in whole_groups(batches, keys):
@@ -193,10 +198,16 @@ def links_between(rows: DataFrame, index: Broadcast, least: float) -> DataFrame:
                 node, copies = (block.column(c).to_numpy() for c in ("node", "copies"))
                 links = np.zeros(len(node), np.int64)
                 a = b = np.empty(0, np.int64)
+                new, waiting = [], 0
                 for left, right in search_block(block, index.value.get(block.column("size")[0].as_py()), least):
                     np.add.at(links, left, copies[right])
                     np.add.at(links, right, copies[left])
-                    a, b = stars(np.concatenate([a, left]), np.concatenate([b, right]))
+                    new.append((left, right))
+                    waiting += len(left)
+                    if waiting > len(node):
+                        a, b = joined(a, b, new)
+                        new, waiting = [], 0
+                a, b = joined(a, b, new)
                 some = np.flatnonzero(links)
                 none = np.zeros(len(a), np.int64)
                 yield pa.record_batch(
@@ -207,12 +218,16 @@ def links_between(rows: DataFrame, index: Broadcast, least: float) -> DataFrame:
                     }
                 )
 
-    spread = rows.withColumn("list", F.explode("sought"))
-    return pair_blocks(spread, ["size", "list"], "node", BLOCK).mapInArrow(search, "a long, b long, links long")
+    in_part = min(-(-rows.count() // PARTS), MOST_IN_PART)
+    return pair_blocks(rows, ["size"], "node", max(in_part, 1)).mapInArrow(search, "a long, b long, links long")
+
 
+def joined(a: np.ndarray, b: np.ndarray, new: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that join what (a, b) and the ``new`` ones join."""
+    return stars(np.concatenate([a, *(left for left, _ in new)]), np.concatenate([b, *(right for _, right in new)]))
 
-@F.arrow_udf(ArrayType(DoubleType()))
-def unit_vector(vectors: pa.Array) -> pa.Array:
+
+def scaled(vectors: pa.Array) -> pa.Array:
     """Vectors in double precision at length one; null for those without direction."""
     vectors = vectors.cast(pa.list_(pa.float64()))
     sizes = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy()
@@ -229,6 +244,9 @@ def unit_vector(vectors: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values[sound[row]]), mask=pa.array(~sound))
 
 
+unit_vector = F.arrow_udf(scaled, ArrayType(DoubleType()))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     least_cosine: float = 0.9,
@@ -248,12 +266,13 @@ def near_duplicate_vectors(
     kept with a null component unless it is linked to one that has an id.
     Other columns are not read.
     """
-    rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), unit_vector(vector_column).alias("unit"))
-    rows = rows.withColumn("node", F.when(F.col("unit").isNotNull(), F.xxhash64("unit")))
+    rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("vector"))
+    unit = unit_vector("vector")
+    rows = rows.withColumn("unit", unit).withColumn("node", F.when(F.col("unit").isNotNull(), F.xxhash64("unit")))
     distinct = saved(
         rows.where("node is not null")
         .groupBy("node")
-        .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.any_value("unit").alias("unit")),
+        .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")),
         "distinct-vectors",
     )
     index = learn_index(distinct)

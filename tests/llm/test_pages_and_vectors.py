@@ -142,6 +142,17 @@ def test_vector_links_are_found_across_many_lists(spark, monkeypatch):
     assert found.where("n_links = 1").count() >= 0.999 * len(rows)
 
 
+def test_vectors_are_sent_once_a_part_however_many_lists_they_search(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "LIST_SIZE", 12)
+    laid_out = []
+    lay_out = vector_links.pair_blocks
+    monkeypatch.setattr(vector_links, "pair_blocks", lambda *args: laid_out.append(lay_out(*args)) or laid_out[-1])
+    vectors = np.random.default_rng(9).normal(size=(1000, 16)).tolist()
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    vector_links.near_duplicate_vectors(rows)
+    assert laid_out[0].count() <= 10 * len(vectors)
+
+
 def test_no_pages_or_vectors(spark, scratch):
     warc.write_pages(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
     assert warc.read_archives(spark, f"{scratch}/none").collect() == []
