@@ -120,6 +120,16 @@ def test_files_follow_the_partitions_not_the_tasks(spark, scratch):
     assert len(archive.read().inputFiles()) <= 20
 
 
+def test_files_do_not_grow_with_the_number_of_teams(spark, scratch):
+    archive = PostArchive(spark, scratch)
+    rows = spark.range(400).selectExpr(
+        "'2024-05-01T12:00:00' timestamp", "string(id) post_id", "1 likes", "1 comments", "10L followers", "string(id) team"
+    )
+    archive.append(rows.repartition(4))
+    assert len(archive.read().inputFiles()) <= 20
+    assert [r["post_id"] for r in archive.read("7").collect()] == ["7"]
+
+
 def test_new_runs_append_and_retries_do_not(spark, small_tables, scratch):
     from postpulse.plans import jobs
 
