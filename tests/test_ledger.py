@@ -2,7 +2,7 @@
 
 from pyspark.sql import types as T
 
-from postpulse.sources.archive import PostArchive
+from postpulse.sources.archive import PostArchive, own_key
 from postpulse.sources.ledger import BatchLedger
 
 ROW = T.StructType([T.StructField("team", T.StringType()), T.StructField("n", T.LongType())])
@@ -130,6 +130,21 @@ def test_files_do_not_grow_with_the_number_of_teams(spark, scratch):
     assert [r["post_id"] for r in archive.read("7").collect()] == ["7"]
 
 
+def test_reload_in_an_archive_begun_with_a_folder_for_each_team(spark, scratch, monkeypatch):
+    rows = lambda start: spark.range(start, start + 60).selectExpr(
+        "'2024-05-01T12:00:00' timestamp", "string(id) post_id", "1 likes", "1 comments", "10L followers", "string(id % 60) team"
+    )
+    with monkeypatch.context() as before:
+        before.setattr("postpulse.sources.archive.team_key", own_key)
+        PostArchive(spark, scratch).append(rows(0))
+    archive = PostArchive(spark, scratch)
+    archive.append(rows(60))
+    assert len(archive.read().inputFiles()) <= 60 + 20
+    assert sorted(r["post_id"] for r in archive.read("7").collect()) == ["67", "7"]
+    archive.reload_team(rows(120), "7")
+    assert [r["post_id"] for r in archive.read("7").collect()] == ["127"] and archive.posts().count() == 119
+
+
 def test_new_runs_append_and_retries_do_not(spark, small_tables, scratch):
     from postpulse.plans import jobs
 
