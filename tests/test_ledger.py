@@ -145,6 +145,17 @@ def test_reload_in_an_archive_begun_with_a_folder_for_each_team(spark, scratch,
     assert [r["post_id"] for r in archive.read("7").collect()] == ["127"] and archive.posts().count() == 119
 
 
+def test_appending_job_writes_few_files_for_many_teams(spark, scratch):
+    from postpulse.plans import jobs
+
+    for table in ("archived_posts", "source_posts"):
+        spark.range(300).selectExpr(
+            "'2024-05-01T12:00:00' timestamp", "string(id) post_id", "1 likes", "1 comments", "10L followers", "string(id) team"
+        ).write.parquet(f"{scratch}/{table}.parquet")
+    found = jobs.archive_append(spark, scratch, f"{scratch}/archive")
+    assert found.count() == 600 and len(found.inputFiles()) <= 40
+
+
 def test_new_runs_append_and_retries_do_not(spark, small_tables, scratch):
     from postpulse.plans import jobs
 
